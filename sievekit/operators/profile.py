@@ -78,6 +78,14 @@ def repeated_rows_profile(
     )
 
 
+# Every column is written, NULLs included, and times keep their microseconds.
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def preview(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
     """Up to ``n`` rows, any rows unless ``order_by`` is given (NULLs first)."""
     if order_by:
@@ -90,7 +98,7 @@ def preview_as_json(frames: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
     parts = [
         df.limit(n).select(
             F.lit(name).alias("source"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_text"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS).alias("row_text"),
         )
         for name, (df, n) in frames.items()
     ]
