@@ -82,6 +82,7 @@ class RunSpec:
     partition_by: Sequence[str] | None = None
     key: str = "customer_id"
     unique_key: str = "sale_id"
+    trusted_drop: Sequence[str] = ()
 
 
 @dataclass
@@ -155,8 +156,12 @@ def run_quality(
     seen = Observation("input")
     observed_sales = sales.observe(seen, F.count(F.lit(1)).alias("input_rows"))
     quarantined = quarantine(observed_sales, spec.rules)
-    trusted = enrich(valid(sales, spec.rules), latest_per_key(customers, [spec.key]), key=spec.key,
-                     skew=spec.skew)
+    trusted = enrich(
+        valid(sales, spec.rules).drop(*spec.trusted_drop),
+        latest_per_key(customers, [spec.key]),
+        key=spec.key,
+        skew=spec.skew,
+    )
 
     layers.write_layer(trusted, trusted_path, spec.partition_by)
     layers.write_layer(quarantined, quarantine_path, spec.partition_by)
