@@ -1,0 +1,69 @@
+"""A table kept as immutable Parquet versions plus an append-only commit log.
+
+Each version is written to its own folder, and only then recorded in the
+commit log (JSON records written by Spark, so this works on any file system
+Spark can write). Readers take the newest committed version, so a write that
+dies half-way is never seen, and nothing is ever overwritten while it is being
+read. Writing a version again, as a replayed stream batch does, replaces that
+version's folder and leaves one commit record for it: replays are idempotent.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT_SCHEMA = "version bigint, committed_at timestamp, path string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version, optionally below ``before``."""
+        commits = self.commits()
+        if before is not None:
+            commits = commits.where(F.col("version") < F.lit(before))
+        return commits.agg(F.max("version")).first()[0]
+
+    def is_committed(self, version: int) -> bool:
+        return self.commits().where(F.col("version") == F.lit(version)).limit(1).count() > 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The given or newest committed version; an empty frame if none."""
+        if version is None:
+            version = self.latest_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path(version))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` and record it once."""
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            self.path(version)
+        )
+        if not self.is_committed(version):
+            record = self.spark.createDataFrame(
+                [(version, dt.datetime.now(dt.timezone.utc), self.path(version))], _COMMIT_SCHEMA
+            )
+            record.coalesce(1).write.mode("append").json(self.commits_path)
