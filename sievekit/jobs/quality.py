@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sievekit.functions.rules import sales_rules
 from sievekit.jobs.inputs import SalesInputs
 from sievekit.operators.classify import breaking
+from sievekit.operators.consistency import amount_mismatches, label_variants as variants, landing_lag
 from sievekit.operators.enrich import unmatched
 from sievekit.operators.latest import newest_version_ties, undated_versions
 from sievekit.operators.profile import preview
@@ -163,3 +164,43 @@ def undated_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
 def first_customers_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The first 40 current customers in ascending key order (NULL first)."""
     return preview(SalesInputs(spark, folder).current_customers, 40, order_by=["customer_id"])
+
+
+AMOUNT_MISMATCH_SALES_SQL = f"""
+SELECT *, CAST(quantity * unit_price AS DECIMAL(38,2)) AS expected_total,
+       CAST(total_amount - quantity * unit_price AS DECIMAL(38,2)) AS difference
+FROM ({TRUSTED_SALES_SQL}) AS t
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NOT NULL
+  AND total_amount <> quantity * unit_price
+"""
+
+LATE_LANDING_SALES_SQL = f"""
+SELECT date_diff('day', sale_date, CAST(ingested_at AS DATE)) AS lag_days, count(*) AS rows,
+       count(*) FILTER (WHERE quarantine_reason IS NULL) AS valid_rows
+FROM ({CLASSIFIED_SALES_SQL}) AS c GROUP BY 1
+"""
+
+LABEL_VARIANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, lower(trim({c})) AS normalized, count(*) AS rows "
+    f"FROM shop_sales WHERE {c} <> lower(trim({c})) GROUP BY {c}"
+    for c in ("category", "payment_method", "status")
+)
+
+
+def amount_mismatch_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Trusted sales whose total differs from quantity x unit price."""
+    return amount_mismatches(SalesInputs(spark, folder).trusted)
+
+
+def late_landing_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per landing lag in days (landing day minus sale day), with how
+    many of them are valid: the window an incremental run must reprocess."""
+    classified = SalesInputs(spark, folder).classified.withColumn(
+        "_valid", F.col("quarantine_reason").isNull()
+    )
+    return landing_lag(classified, valid_flag="_valid")
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Category, payment and status values stored with stray case or blanks."""
+    return variants(SalesInputs(spark, folder).sales, ["category", "payment_method", "status"])

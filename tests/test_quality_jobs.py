@@ -16,6 +16,9 @@ CASES = [
     (quality.customer_version_ties, quality.CUSTOMER_VERSION_TIES_SQL),
     (quality.undated_customer_versions, quality.UNDATED_CUSTOMER_VERSIONS_SQL),
     (quality.first_customers_by_key, quality.FIRST_CUSTOMERS_BY_KEY_SQL),
+    (quality.amount_mismatch_sales, quality.AMOUNT_MISMATCH_SALES_SQL),
+    (quality.late_landing_sales, quality.LATE_LANDING_SALES_SQL),
+    (quality.label_variants, quality.LABEL_VARIANTS_SQL),
 ]
 
 
