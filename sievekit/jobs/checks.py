@@ -59,5 +59,4 @@ def check_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_rejection_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Gate on the unrounded rejection rate: warn above 5%, stop above 30%."""
-    inputs = SalesInputs(spark, folder)
-    return checks.rejection_rate_check(inputs.sales, inputs.quarantine)
+    return checks.rejection_rate_from_classified(SalesInputs(spark, folder).classified)

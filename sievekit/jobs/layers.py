@@ -51,6 +51,26 @@ FROM (SELECT
   (SELECT count(*) FROM shop_sales) AS expected) AS n
 """
 
+QUALITY_CHECKS_ENFORCED_SQL = f"""
+WITH c AS ({CLASSIFIED_SALES_SQL}),
+t AS ({TRUSTED_SALES_SQL}),
+src AS (SELECT count(*) AS s, count(*) FILTER (WHERE quarantine_reason IS NULL) AS v,
+               count(quarantine_reason) AS sq FROM c),
+tr AS (SELECT coalesce(sum(n), 0) AS t, coalesce(sum(nulls), 0) AS nulls,
+              count(*) FILTER (WHERE n > 1) AS repeated
+       FROM (SELECT sale_id, count(*) AS n, count(*) FILTER (WHERE customer_id IS NULL) AS nulls
+             FROM t GROUP BY sale_id) AS k),
+r AS (SELECT CASE WHEN s = 0 THEN 0.0 ELSE sq / s * 100.0 END AS rate FROM src)
+SELECT 'reconciliation' AS "check", CAST(t + sq AS BIGINT) AS observed, s AS expected,
+       'error' AS severity, t + sq = s AS passed FROM src, tr
+UNION ALL SELECT 'not_null_customer_id', CAST(nulls AS BIGINT), 0, 'error', nulls = 0 FROM tr
+UNION ALL SELECT 'unique_sale_id', repeated, 0, 'error', repeated = 0 FROM tr
+UNION ALL SELECT 'join_fanout', CAST(t AS BIGINT), v, 'warning', t = v FROM src, tr
+UNION ALL SELECT 'rejection_rate', CAST(round_even(rate * 100, 0) AS BIGINT), 3000,
+       CASE WHEN rate > 30 THEN 'error' WHEN rate > 5 THEN 'warning' ELSE 'ok' END, rate <= 30
+FROM r
+"""
+
 REGISTER_TRUSTED_TABLE_SQL = (
     "SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name, data_type FROM (VALUES "
     + ", ".join(
@@ -87,9 +107,11 @@ BACKFILL_FROM = dt.date(2025, 6, 1)
 BACKFILL_TO = dt.date(2025, 6, 30)
 
 
-def _written(spark: SparkSession, folder: str, purpose: str) -> tuple[DataFrame, DataFrame]:
+def _written(
+    spark: SparkSession, folder: str, purpose: str, inputs: SalesInputs | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Write both layers of ``folder``'s sales under a fresh folder; return them read back."""
-    inputs = SalesInputs(spark, folder)
+    inputs = inputs or SalesInputs(spark, folder)
     root = new_work_dir(spark, purpose)
     trusted, quarantined = inputs.trusted, inputs.quarantine
     tp, qp = f"{root}/trusted", f"{root}/quarantine"
@@ -117,8 +139,9 @@ def read_back_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Input rows against trusted plus quarantine rows read back from the layers."""
-    t, q = _written(spark, folder, "check_reconciliation")
-    return checks.reconciliation(SalesInputs(spark, folder).sales, t, q)
+    inputs = SalesInputs(spark, folder)
+    t, q = _written(spark, folder, "check_reconciliation", inputs)
+    return checks.reconciliation(inputs.sales, t, q)
 
 
 def quality_checks_enforced(
@@ -131,14 +154,8 @@ def quality_checks_enforced(
     otherwise the check rows are returned for inspection.
     """
     inputs = SalesInputs(spark, folder)
-    t, q = _written(spark, folder, "quality_checks")
-    results = (
-        checks.reconciliation(inputs.sales, t, q)
-        .unionByName(checks.not_null(t, "customer_id", "not_null_customer_id"))
-        .unionByName(checks.unique(t, "sale_id", "unique_sale_id"))
-        .unionByName(checks.join_fanout(inputs.valid, t))
-        .unionByName(checks.rate_as_check_row(checks.rejection_rate_check(inputs.sales, q)))
-    )
+    t, q = _written(spark, folder, "quality_checks", inputs)
+    results = checks.stored_layer_checks(inputs.classified, t, q)
     if raise_on_failure:
         checks.enforce(results)
     return results

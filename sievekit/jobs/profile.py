@@ -76,16 +76,7 @@ FROM n
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows at each stage of the quality run."""
     inputs = SalesInputs(spark, folder)
-    keys = inputs.customers.select("customer_id").distinct()
-    return stage_counts_of(
-        {
-            "sales": inputs.sales,
-            "customers": inputs.customers,
-            "valid": inputs.valid,
-            "quarantined": inputs.quarantine,
-            "current_customers": keys,
-        }
-    )
+    return stage_counts_of(inputs.classified, inputs.customers)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +111,7 @@ def ranked_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Input, trusted and quarantine counts, the reason map and the rates."""
-    inputs = SalesInputs(spark, folder)
-    return metrics.run_metrics(inputs.sales, inputs.valid, inputs.quarantine)
+    return metrics.run_metrics_one_pass(SalesInputs(spark, folder).classified)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:

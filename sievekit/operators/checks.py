@@ -95,6 +95,22 @@ def rejection_rate_check(
     )
 
 
+def rejection_rate_from_classified(
+    classified: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS, reason_col: str = "quarantine_reason"
+) -> DataFrame:
+    """The rate check from one scan of a classified frame."""
+    counts = classified.agg(
+        F.count(F.lit(1)).alias("s"), F.count_if(F.col(reason_col).isNotNull()).alias("q")
+    )
+    rate = rejection_rate("q", "s")
+    return counts.select(
+        F.lit("rejection_rate").alias("check"),
+        rate.alias("rate"),
+        rate_severity(rate, limits).alias("severity"),
+        (rate_severity(rate, limits) != F.lit(ERROR)).alias("passed"),
+    )
+
+
 def rate_as_check_row(rate_check: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The rate check in the common shape: observed = rate in hundredths of a
     percent (half-even), expected = the critical limit in the same unit; the
@@ -108,6 +124,61 @@ def rate_as_check_row(rate_check: DataFrame, limits: Thresholds = DEFAULT_THRESH
     )
 
 
+def stored_layer_checks(
+    source_classified: DataFrame,
+    trusted: DataFrame,
+    quarantined: DataFrame,
+    key: str = "customer_id",
+    unique_key: str = "sale_id",
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+    reason_col: str = "quarantine_reason",
+) -> DataFrame:
+    """All checks of a run over stored layers, each input read once.
+
+    * the classified source: input rows, valid rows, quarantined rows;
+    * the stored trusted layer: rows, NULL keys and repeated keys, from one
+      aggregation by ``unique_key`` (partial per task, so re-sent keys do not
+      pile up on one reducer);
+    * the stored quarantine: its row count.
+
+    Output rows: reconciliation, not_null_<key>, unique_<unique_key>,
+    join_fanout and rejection_rate (rate in hundredths of a percent).
+    """
+    src = source_classified.agg(
+        F.count(F.lit(1)).alias("s"),
+        F.count_if(F.col(reason_col).isNull()).alias("v"),
+        F.count_if(F.col(reason_col).isNotNull()).alias("sq"),
+    )
+    per_key = trusted.groupBy(unique_key).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(key).isNull()).alias("_null")
+    )
+    tr = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("t"),
+        F.coalesce(F.sum("_null"), F.lit(0)).alias("nulls"),
+        F.count_if(F.col("_n") > 1).alias("repeated"),
+    )
+    qu = quarantined.agg(F.count(F.lit(1)).alias("q"))
+    rate = rejection_rate("sq", "s")
+    severity = rate_severity(rate, limits)
+    rows = [
+        F.struct(*_check_row("reconciliation", F.col("t") + F.col("q"), F.col("s"), ERROR,
+                             F.col("t") + F.col("q") == F.col("s"))),
+        F.struct(*_check_row(f"not_null_{key}", F.col("nulls"), F.lit(0), ERROR, F.col("nulls") == 0)),
+        F.struct(*_check_row(f"unique_{unique_key}", F.col("repeated"), F.lit(0), ERROR,
+                             F.col("repeated") == 0)),
+        F.struct(*_check_row("join_fanout", F.col("t"), F.col("v"), WARNING_SEVERITY,
+                             F.col("t") == F.col("v"))),
+        F.struct(
+            F.lit("rejection_rate").alias("check"),
+            F.bround(rate * F.lit(100.0), 0).cast("bigint").alias("observed"),
+            F.lit(int(round(limits.critical_rate * 100))).cast("bigint").alias("expected"),
+            severity.alias("severity"),
+            (severity != F.lit(ERROR)).alias("passed"),
+        ),
+    ]
+    return src.crossJoin(tr).crossJoin(qu).select(F.inline(F.array(*rows)))
+
+
 def failed_errors(results: DataFrame) -> list[dict]:
     """Collect the failed error-severity rows (a handful at most)."""
     rows = results.where((F.col("severity") == ERROR) & ~F.col("passed")).collect()

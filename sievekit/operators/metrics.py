@@ -42,6 +42,35 @@ def reason_map(quarantined: DataFrame, reason_col: str = REASON_COLUMN) -> DataF
     )
 
 
+def run_metrics_one_pass(classified: DataFrame, reason_col: str = REASON_COLUMN) -> DataFrame:
+    """The same metrics from one scan of a classified frame.
+
+    Rows are counted per reason (NULL meaning valid) with map-side partial
+    counts, so the shuffle carries a handful of rows per task; every figure is
+    then derived from those few groups. Trusted rows equal valid rows because
+    enrichment never multiplies rows.
+    """
+    per_reason = classified.groupBy(reason_col).agg(F.count(F.lit(1)).alias("rows"))
+    totals = per_reason.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.coalesce(F.sum(F.when(F.col(reason_col).isNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("trusted_rows"),
+        F.coalesce(F.sum(F.when(F.col(reason_col).isNotNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("quarantine_rows"),
+        F.coalesce(
+            F.map_from_entries(
+                F.collect_list(F.when(F.col(reason_col).isNotNull(), F.struct(reason_col, "rows")))
+            ),
+            F.create_map().cast("map<string,bigint>"),
+        ).alias("rejections_by_reason"),
+    )
+    rate = rejection_rate("quarantine_rows", "input_rows")
+    return totals.select(
+        "input_rows", "trusted_rows", "quarantine_rows", "rejections_by_reason",
+        rate.alias("rejection_rate"), logged_rate(rate).alias("logged_rate"),
+    )
+
+
 def run_metrics(
     input_rows: DataFrame, trusted: DataFrame, quarantined: DataFrame,
     reason_col: str = REASON_COLUMN,

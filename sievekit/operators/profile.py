@@ -12,16 +12,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stage_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named stage: (stage, rows)."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-        for name, df in frames.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stage_counts(
+    classified: DataFrame,
+    dimension: DataFrame,
+    key: str = "customer_id",
+    reason_col: str = "quarantine_reason",
+) -> DataFrame:
+    """Rows at each stage of a quality run: sales, customers, valid,
+    quarantined and current_customers (distinct keys, NULL counted once).
+
+    One pass over the classified facts and one over the dimension; the five
+    figures are then laid out as (stage, rows).
+    """
+    facts = classified.agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count_if(F.col(reason_col).isNull()).alias("valid"),
+        F.count_if(F.col(reason_col).isNotNull()).alias("quarantined"),
+    )
+    per_key = dimension.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    dims = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("customers"),
+        F.count(F.lit(1)).alias("current_customers"),
+    )
+    order = ["sales", "customers", "valid", "quarantined", "current_customers"]
+    return facts.crossJoin(dims).select(
+        F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in order]))
+    )
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ CASES = [
     (layers.write_layers, layers.WRITE_LAYERS_SQL),
     (layers.read_back_layers, layers.READ_BACK_LAYERS_SQL),
     (layers.check_reconciliation, layers.CHECK_RECONCILIATION_SQL),
+    (layers.quality_checks_enforced, layers.QUALITY_CHECKS_ENFORCED_SQL),
     (layers.register_trusted_table, layers.REGISTER_TRUSTED_TABLE_SQL),
     (layers.report_refresh, layers.REPORT_REFRESH_SQL),
     (layers.backfill_sale_dates, layers.BACKFILL_SALE_DATES_SQL),
