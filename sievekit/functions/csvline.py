@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,29 +52,53 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def parse_fields(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
-    """([typed field columns], malformed flag) for a line with no trailing CR.
+def with_parsed_fields(
+    df: DataFrame, line: Column, schema: T.StructType, keep: Sequence[str]
+) -> DataFrame:
+    """``keep`` columns, the typed fields of ``schema`` parsed from ``line``
+    (already free of a trailing CR) and a ``malformed`` flag.
 
     A line is malformed when it does not hold exactly ``len(schema)`` fields or
-    when a non-empty field does not convert. Fields of a malformed line are
-    NULL. An empty field is NULL; nothing is trimmed.
+    when a non-empty field does not convert; its fields are then NULL. An empty
+    field is NULL; nothing is trimmed.
+
+    The work is staged in separate projections (split once, convert each field
+    once, then decide), so the splitter and the conversions each run once per
+    line instead of once per place their result is used.
     """
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType()) for f in schema.fields]
         + [T.StructField(_CORRUPT, T.StringType())]
     )
-    parsed = F.from_csv(line, text_schema.simpleString(), SPLIT_OPTIONS)
-    raw = [parsed.getField(f.name) for f in schema.fields]
-    typed = [_convert(r, f.dataType) for r, f in zip(raw, schema.fields)]
-    bad_field = F.lit(False)
-    for r, t in zip(raw, typed):
-        bad_field = bad_field | (r.isNotNull() & t.isNull())
-    malformed = parsed.getField(_CORRUPT).isNotNull() | bad_field
-    fields = [
-        F.when(~malformed, t).otherwise(F.lit(None).cast(f.dataType)).alias(f.name)
-        for t, f in zip(typed, schema.fields)
-    ]
-    return fields, malformed
+    names = [f.name for f in schema.fields]
+    split = df.select(
+        *keep, F.from_csv(line, text_schema.simpleString(), SPLIT_OPTIONS).alias("_split")
+    )
+    raw = split.select(
+        *keep,
+        *[F.col("_split").getField(n).alias(f"_raw_{n}") for n in names],
+        F.col("_split").getField(_CORRUPT).isNotNull().alias("_bad_count"),
+    )
+    typed = raw.select(
+        *keep,
+        *[F.col(f"_raw_{n}") for n in names],
+        "_bad_count",
+        *[_convert(F.col(f"_raw_{f.name}"), f.dataType).alias(f"_typed_{f.name}") for f in schema.fields],
+    )
+    bad = F.col("_bad_count")
+    for n in names:
+        bad = bad | (F.col(f"_raw_{n}").isNotNull() & F.col(f"_typed_{n}").isNull())
+    flagged = typed.select(*keep, *[F.col(f"_typed_{n}") for n in names], bad.alias("malformed"))
+    return flagged.select(
+        *keep,
+        *[
+            F.when(~F.col("malformed"), F.col(f"_typed_{f.name}"))
+            .otherwise(F.lit(None).cast(f.dataType))
+            .alias(f.name)
+            for f in schema.fields
+        ],
+        "malformed",
+    )
 
 
 def header_matches(line: Column, columns: Sequence[str]) -> Column:

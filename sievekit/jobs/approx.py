@@ -10,12 +10,12 @@ from sievekit.operators import approx
 
 def approx_distinct_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted rows against an estimate of distinct sale keys."""
-    return approx.distinct_screen(SalesInputs(spark, folder).trusted, "sale_id")
+    return approx.distinct_screen(SalesInputs(spark, folder).trusted_facts, "sale_id")
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th-percentile sale amount per category."""
-    return approx.quantiles_by(SalesInputs(spark, folder).trusted, "category")
+    return approx.quantiles_by(SalesInputs(spark, folder).trusted_facts, "category")
 
 
 def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,16 @@ class SalesInputs:
             return []
         return find_hot_keys(self.valid, "customer_id", self.skew)
 
+    @property
+    def trusted_facts(self) -> DataFrame:
+        """The trusted rows when no customer attribute is needed.
+
+        Enrichment is a left join to a dimension with one row per key, so it
+        keeps exactly one row per valid sale; a report that reads no customer
+        attribute can therefore read the valid sales and skip the join.
+        """
+        return self.valid
+
     @cached_property
     def trusted(self) -> DataFrame:
         return enrich(

@@ -95,7 +95,7 @@ WHERE rnk <= 10 ORDER BY rnk
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted sales per category: count, units, revenue and average ticket."""
-    return revenue_by(SalesInputs(spark, folder).trusted, "category")
+    return revenue_by(SalesInputs(spark, folder).trusted_facts, "category")
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +105,9 @@ def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted sales per payment method as stored: count and revenue."""
-    return revenue_by(SalesInputs(spark, folder).trusted, "payment_method", quantity=None, average=False)
+    return revenue_by(
+        SalesInputs(spark, folder).trusted_facts, "payment_method", quantity=None, average=False
+    )
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sievekit.functions.csvline import header_matches, parse_fields, strip_cr
+from sievekit.functions.csvline import header_matches, strip_cr, with_parsed_fields
 from sievekit.operators.enrich import DEFAULT_SKEW, SkewPolicy, enrich
 from sievekit.schemas import SALES_FILE_COLUMNS, SALES_FILE_SCHEMA
 
@@ -73,9 +73,8 @@ def parse_lines(
     ``malformed``; a malformed line has all fields NULL.
     """
     accepted = accepted_data_lines(lines, tuple(f.name for f in schema.fields), skew)
-    fields, malformed = parse_fields(strip_cr(F.col("line")), schema)
     keep = ["file_name", "arrived_at", "line_no"] + (["line"] if keep_line else [])
-    return accepted.select(*keep, *fields, malformed.alias("malformed"))
+    return with_parsed_fields(accepted, strip_cr(F.col("line")), schema, keep)
 
 
 def malformed_lines(lines: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
