@@ -99,14 +99,3 @@ def replayed_uploads(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("uploads") >= 2)
     )
-
-
-def first_uploads(lines: DataFrame, seen_names: DataFrame | None = None) -> DataFrame:
-    """Lines of the first upload of each file name, skipping names in
-    ``seen_names`` (a frame with a ``file_name`` column)."""
-    firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("_first"))
-    if seen_names is not None:
-        firsts = firsts.join(seen_names.select("file_name").distinct(), "file_name", "left_anti")
-    return lines.join(
-        firsts.withColumnRenamed("_first", "arrived_at"), on=["file_name", "arrived_at"], how="left_semi"
-    )

@@ -49,21 +49,23 @@ def newest_version_ties(
     rows, so deduplication could pick either.
 
     Output: key, ``newest_<version>``, candidates = distinct rows at that version.
+
+    Three aggregations and no join: distinct rows, then distinct rows per
+    (key, version), then the newest version per key as the maximum of
+    (version, candidates), where a NULL version loses to any date. Each step
+    combines map-side, so a key with very many versions never lands on one task
+    as more than a row per task.
     """
-    newest = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(version).alias("_newest"))
-    at_newest = (
-        df.where(F.col(key).isNotNull())
-        .join(newest, on=key)
-        .where(F.col(version).eqNullSafe(F.col("_newest")))
-        .select(key, "_newest", *attributes)
-        .distinct()
-    )
-    return (
-        at_newest.groupBy(key, "_newest")
-        .agg(F.count(F.lit(1)).alias("candidates"))
-        .where(F.col("candidates") >= 2)
-        .select(key, F.col("_newest").alias(f"newest_{version}"), "candidates")
+    distinct_rows = df.where(F.col(key).isNotNull()).select(key, version, *attributes).distinct()
+    per_version = distinct_rows.groupBy(key, version).agg(F.count(F.lit(1)).alias("candidates"))
+    newest = per_version.groupBy(key).agg(
+        F.max(F.struct(F.col(version), F.col("candidates"))).alias("_newest")
     )
+    return newest.select(
+        key,
+        F.col(f"_newest.{version}").alias(f"newest_{version}"),
+        F.col("_newest.candidates").alias("candidates"),
+    ).where(F.col("candidates") >= 2)
 
 
 def undated_versions(

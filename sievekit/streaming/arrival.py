@@ -89,20 +89,30 @@ class ArrivalSpec:
         return f"{self.out_root.rstrip('/')}/{part}"
 
 
-def new_uploads(lines: DataFrame, seen_names: DataFrame) -> DataFrame:
-    """Lines of the earliest upload of each name not seen before."""
+def new_uploads(
+    lines: DataFrame, seen_names: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW
+) -> DataFrame:
+    """Lines of the earliest upload of each name not seen before.
+
+    The chosen uploads (one row per name) reach the lines through the salted
+    enrichment join, so one very large upload is spread over many tasks.
+    """
     firsts = (
-        lines.select("file_name", "arrived_at")
-        .join(seen_names, "file_name", "left_anti")
-        .groupBy("file_name")
+        lines.groupBy("file_name")
         .agg(F.min("arrived_at").alias("arrived_at"))
+        .join(seen_names.distinct(), "file_name", "left_anti")
+        .select(landed.upload_id().alias("_upload"), F.lit(True).alias("_first"))
     )
-    return lines.join(firsts, on=["file_name", "arrived_at"], how="left_semi")
+    marked = enrich(
+        lines.withColumn("_upload", landed.upload_id()), firsts, key="_upload",
+        columns=("_first",), prefix="", skew=skew,
+    )
+    return marked.where(F.col("_first")).drop("_upload", "_first")
 
 
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
     seen = read_batches(spark, spec.path("names"), NAMES_SCHEMA, before=batch_id).select("file_name")
-    fresh = new_uploads(lines, seen).persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = new_uploads(lines, seen, spec.skew).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         uploads = landed.header_checks(fresh)
         parsed = landed.parse_lines(fresh, SALES_FILE_SCHEMA, spec.skew, keep_line=True)
