@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sievekit.jobs.layers import DATABASE
 from sievekit.operators import landed
 from sievekit.plans.quality_run import RunSpec, run_quality
 from sievekit.settings import new_work_dir
-from sievekit.sources import runlog, tables
+from sievekit.sources import layers, runlog, tables
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +59,11 @@ def quality_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The batch quality run fed from every landed upload.
 
     Uploads with a mismatched header are reported (written beside the run and
-    logged) and contribute no rows; malformed lines are quarantined whole with
-    their raw text; the rest follows the batch run. Returns the logged record.
+    logged) and contribute no rows. Accepted lines are parsed once and staged
+    as Parquet beside the run; malformed lines are quarantined whole with their
+    raw text; the rest follows the batch run. Returns the logged record.
     """
+    started = time.monotonic()
     root = new_work_dir(spark, "quality_run_from_files")
     lines = tables.landed_lines(spark, folder)
     verdicts = landed.header_checks(lines)
@@ -70,12 +73,12 @@ def quality_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
         log.warning("%d uploads rejected for a mismatched header; see %s/rejected_uploads",
                     rejected, root)
 
-    parsed = landed.parse_lines(lines, keep_line=True)
+    parsed = layers.stage(landed.parse_lines(lines, keep_line=True), f"{root}/parsed")
     spec = RunSpec(
         output_root=f"{root}/layers", log_dir=f"{root}/log", database=DATABASE,
         table="trusted_sales_from_files", rules=landed_sales_rules("malformed"),
         trusted_drop=("line", "malformed"),
     )
     result = run_quality(spark, parsed, tables.customer_versions(spark, folder), spec,
-                         raise_on_failure=False)
+                         raise_on_failure=False, started=started)
     return runlog.read_runs(spark, spec.log_dir).where(F.col("run_id") == result.record["run_id"])

@@ -7,6 +7,7 @@ DataFrames they return read those stored files, so the folder outlives them.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -219,11 +220,13 @@ def quality_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     back from the run log. A FAILED or CRITICAL run is logged and not published;
     here it is returned rather than raised so the record can be inspected.
     """
+    started = time.monotonic()
     root = new_work_dir(spark, "quality_batch_run")
     spec = RunSpec(output_root=f"{root}/layers", log_dir=f"{root}/log",
                    database=DATABASE, table=TRUSTED_TABLE)
     inputs = SalesInputs(spark, folder)
-    result = run_quality(spark, inputs.sales, inputs.customers, spec, raise_on_failure=False)
+    result = run_quality(spark, inputs.sales, inputs.customers, spec, raise_on_failure=False,
+                         started=started)
     return runlog.read_runs(spark, spec.log_dir).where(F.col("run_id") == result.record["run_id"])
 
 

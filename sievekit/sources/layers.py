@@ -54,6 +54,18 @@ def read_layers(
     )
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and continue from the stored copy.
+
+    Used after expensive row-level work (such as parsing raw lines) that
+    several later jobs read: each reads the stored rows instead of redoing the
+    work, the lineage is cut, and later filters are not pushed back into the
+    parsing expressions.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str]
 ) -> None:
