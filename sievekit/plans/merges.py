@@ -31,13 +31,13 @@ def merge_latest(
 ) -> None:
     """Merge ``batch`` into ``table`` as ``version``, keeping the row with the
     greatest ``order_by`` per key. A version already committed is left alone."""
-    if table.is_committed(version):
+    committed, base_version = table.state(version)
+    if committed:
         return
-    base_version = table.latest_version(before=version)
     base = table.read(base_version)
     columns = [f.name for f in table.schema.fields]
     merged = latest_per_key(base.unionByName(batch.select(*columns)), keys, order_by)
-    table.commit(merged, version)
+    table.commit(merged, version, committed=False)
 
 
 def sales_upsert_batch(

@@ -47,7 +47,15 @@ class VersionedTable:
         return commits.agg(F.max("version")).first()[0]
 
     def is_committed(self, version: int) -> bool:
-        return self.commits().where(F.col("version") == F.lit(version)).limit(1).count() > 0
+        return self.state(version)[0]
+
+    def state(self, version: int) -> tuple[bool, int | None]:
+        """(is ``version`` committed, newest committed version below it), in one job."""
+        row = self.commits().agg(
+            F.count_if(F.col("version") == F.lit(version)).alias("done"),
+            F.max(F.when(F.col("version") < F.lit(version), F.col("version"))).alias("base"),
+        ).first()
+        return bool(row["done"]), row["base"]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The given or newest committed version; an empty frame if none."""
@@ -57,12 +65,15 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and record it once."""
+    def commit(self, df: DataFrame, version: int, committed: bool | None = None) -> None:
+        """Write ``df`` as ``version`` and record it once. ``committed`` passes
+        on a state already read, saving a look at the commit log."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
             self.path(version)
         )
-        if not self.is_committed(version):
+        if committed is None:
+            committed = self.is_committed(version)
+        if not committed:
             record = self.spark.createDataFrame(
                 [(version, dt.datetime.now(dt.timezone.utc), self.path(version))], _COMMIT_SCHEMA
             )
