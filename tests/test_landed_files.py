@@ -1,7 +1,7 @@
 from collections import Counter
 
 from sievekit.jobs import files
-from tests import landed_reference as ref
+from tests import landed_bruteforce as ref
 from tests.oracle import _norm, assert_same_rows
 
 
