@@ -149,7 +149,7 @@ def run_quality(
     """Run the whole flow once and return the logged record and check rows."""
     started = time.monotonic() if started is None else started
     run_id = str(uuid.uuid4())
-    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_at = dt.datetime.now(dt.timezone.utc)
     run_dir = f"{spec.output_root.rstrip('/')}/runs/{run_id}"
     trusted_path, quarantine_path = f"{run_dir}/trusted", f"{run_dir}/quarantine"
 
