@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sievekit.functions.rates import DEFAULT_THRESHOLDS, Thresholds, logged_rate, rejection_rate, run_status
+from sievekit.functions.rates import DEFAULT_THRESHOLDS, Thresholds, rejection_rate, run_status
 from sievekit.functions.rules import Rule, landed_sales_rules
 from sievekit.operators import landed
 from sievekit.operators.classify import classify
