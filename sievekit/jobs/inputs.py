@@ -49,9 +49,9 @@ class SalesInputs:
         return latest_per_key(self.customers)
 
     @cached_property
-    def hot_customer_keys(self) -> list:
+    def hot_customer_keys(self) -> dict:
         if self.skew is None:
-            return []
+            return {}
         return find_hot_keys(self.valid, "customer_id", self.skew)
 
     @property

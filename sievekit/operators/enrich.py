@@ -17,7 +17,8 @@ Spark's own size checks choose a broadcast when the dimension is small.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -39,7 +40,10 @@ class SkewPolicy:
         the key column only).
     min_hits: sampled rows a key needs before it can be hot, so that noise in a
         small sample does not salt ordinary keys.
-    buckets: salts per hot key; by default the session's shuffle partitions.
+    buckets: the partition count a hot key is spread against; by default the
+        session's shuffle partitions. A hot key holding a fraction ``f`` of the
+        rows gets about ``f * buckets`` salts (at least 2), so the copies of
+        dimension rows add up to at most ``buckets`` whatever the data volume.
     """
 
     share: float = 0.002
@@ -52,8 +56,9 @@ class SkewPolicy:
 DEFAULT_SKEW = SkewPolicy()
 
 
-def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) -> list:
-    """Keys holding at least ``policy.share`` of a sample of ``df``.
+def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) -> dict:
+    """Keys holding at least ``policy.share`` of a sample of ``df``, each with
+    the number of salts to spread it over.
 
     One job: the sampled key column is counted per key and the hottest
     ``ceil(1 / share)`` keys are taken; since no more keys can pass the share
@@ -76,9 +81,21 @@ def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) ->
         .collect()
     )
     if not top:
-        return []
+        return {}
     total = seen.get.get("rows", 0) or 0
-    return [r[key] for r in top if r["hits"] >= policy.share * total]
+    spread = _spread_target(df, policy)
+    return {
+        r[key]: min(spread, max(2, math.ceil(r["hits"] / total * spread)))
+        for r in top
+        if r["hits"] >= policy.share * total
+    }
+
+
+def _spread_target(df: DataFrame, policy: SkewPolicy | None) -> int:
+    target = (policy or DEFAULT_SKEW).buckets
+    if not target:
+        target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(2, target)
 
 
 def enrich(
@@ -88,7 +105,7 @@ def enrich(
     columns: Sequence[str] = CUSTOMER_ATTRIBUTES,
     prefix: str = CUSTOMER_PREFIX,
     skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot_keys: Sequence | None = None,
+    hot_keys: Mapping | Sequence | None = None,
     extra: dict | None = None,
 ) -> DataFrame:
     """All fact columns in order, then ``prefix + c`` for each dimension column.
@@ -96,7 +113,8 @@ def enrich(
     Unmatched facts keep NULL attributes. ``dim`` must have one row per key.
     ``extra`` maps output names to dimension Columns to carry as well (for
     example a match marker). Pass ``skew=None`` to join without hot-key salting,
-    or ``hot_keys`` to reuse keys found earlier.
+    or ``hot_keys`` to reuse keys found earlier (a mapping of key to salts, or
+    a list of keys, each then spread over the policy's partition count).
     """
     attrs = [F.col(c).alias(prefix + c) for c in columns]
     attrs += [expr.alias(name) for name, expr in (extra or {}).items()]
@@ -109,21 +127,16 @@ def enrich(
         joined = fact.join(dim_side, on=key, how="left")
         return joined.select(*fact.columns, *attr_names)
 
-    spark = fact.sparkSession
-    buckets = (skew or DEFAULT_SKEW).buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, buckets)
-    hot = F.col(key).isin(list(hot_keys))
+    if not isinstance(hot_keys, Mapping):
+        hot_keys = {k: _spread_target(fact, skew) for k in hot_keys}
+    # Salts per hot key, as a literal map (at most 1 / share entries).
+    salts = F.create_map(*[x for k, b in hot_keys.items() for x in (F.lit(k), F.lit(int(b)))])
+    n_salts = F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
     # The salt comes from the row's position in its scan split, so copies of
     # one row spread too; correctness never depends on it (see module doc).
-    fact_side = fact.withColumn(
-        _SALT,
-        F.when(hot, F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)),
-    )
+    fact_side = fact.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), n_salts))
     dim_salted = dim_side.withColumn(
-        _SALT,
-        F.explode(
-            F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
+        _SALT, F.explode(F.sequence(F.lit(0), n_salts - F.lit(1)))
     )
     joined = fact_side.join(dim_salted, on=[key, _SALT], how="left")
     return joined.select(*fact.columns, *attr_names)

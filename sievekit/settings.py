@@ -18,11 +18,27 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
+# Bytes of shuffle input each reduce task should get.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``.
+
+    Adaptive execution coalesces small partitions at run time but cannot split
+    a partition it was never given, so the starting count should be sized for
+    the largest shuffle: about one partition per 128 MB of input (for example
+    some 800,000 for 100 TB), never fewer than 200.
+    """
+    return max(200, -(-int(input_bytes) // target_bytes))
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.

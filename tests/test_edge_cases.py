@@ -107,11 +107,14 @@ def test_salted_join_equals_plain_join(spark):
     sales = sales_df(spark, rows)
     dim = latest_per_key(customers_df(spark, [customer(k, f"N{k}") for k in range(7, 14)]))
     policy = SkewPolicy(share=0.2, sample_fraction=1.0, min_hits=1, buckets=5)
-    assert find_hot_keys(sales, "customer_id", policy) == [7]
+    hot = find_hot_keys(sales, "customer_id", policy)
+    assert list(hot) == [7] and 2 <= hot[7] <= 5
     salted = enrich(sales, dim, skew=policy)
     plain = enrich(sales, dim, skew=None)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.columns == plain.columns
+    listed = enrich(sales, dim, skew=policy, hot_keys=[7, 8])
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, plain.collect()))
 
 
 def test_join_to_undeduplicated_dimension_is_caught(spark):
