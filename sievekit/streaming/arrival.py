@@ -113,6 +113,7 @@ def new_uploads(
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
     seen = read_batches(spark, spec.path("names"), NAMES_SCHEMA, before=batch_id).select("file_name")
     fresh = new_uploads(lines, seen, spec.skew).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = None
     try:
         uploads = landed.header_checks(fresh)
         parsed = landed.parse_lines(fresh, SALES_FILE_SCHEMA, spec.skew, keep_line=True)
@@ -133,6 +134,8 @@ def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batc
                     batch_id)
         write_batch(uploads.select("file_name").distinct(), spec.path("names"), batch_id)
     finally:
+        if classified is not None:
+            classified.unpersist()
         fresh.unpersist()
 
 
