@@ -8,14 +8,22 @@ Every micro-batch holds the lines of newly landed uploads. For each batch:
    schema; lines are classified ('malformed row', then the sales rules).
 3. Valid lines are enriched with the customers current at processing time
    (the dimension is reread for every batch).
-4. Trusted rows, quarantined rows, the processed names, per-upload metrics and
-   a run record are written under the batch id. A replayed batch overwrites
-   its own folders, so nothing is written twice; the stream's checkpoint
-   makes a restart resume after the last committed batch.
+4. Trusted rows, quarantined rows, the processed names and per-upload metrics
+   are written under the batch id. A replayed batch overwrites its own
+   folders, so nothing is written twice; the stream's checkpoint makes a
+   restart resume after the last committed batch.
+5. A run record for the batch is computed from what was stored: counts, the
+   reason map, the rate, and a FAILED status when the stored counts do not
+   reconcile, a trusted customer key is NULL, or a trusted sale key repeats
+   within the batch or one stored by an earlier batch. Its run id is derived
+   from the checkpoint and batch id, so a replay rewrites the same record.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -25,7 +33,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sievekit.functions.rates import DEFAULT_THRESHOLDS, Thresholds, rejection_rate, run_status
+from sievekit.functions.rates import (
+    DEFAULT_THRESHOLDS,
+    FAILED,
+    Thresholds,
+    logged_rate,
+    rejection_rate,
+    run_status,
+)
 from sievekit.functions.rules import Rule, landed_sales_rules
 from sievekit.operators import landed
 from sievekit.operators.classify import classify
@@ -33,12 +48,13 @@ from sievekit.operators.enrich import DEFAULT_SKEW, SkewPolicy, enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.schemas import (
     ENRICHED_COLUMNS,
+    RUN_RECORD_SCHEMA,
     LANDED_LINE_SCHEMA,
     REASON_COLUMN,
     SALES_FILE_COLUMNS,
     SALES_FILE_SCHEMA,
 )
-from sievekit.streaming.sources import landed_stream, read_batches, write_batch
+from sievekit.streaming.sources import batch_path, landed_stream, read_batches, write_batch
 
 LINE_KEYS = ["file_name", "arrived_at", "line_no"]
 
@@ -111,6 +127,7 @@ def new_uploads(
 
 
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
+    started = time.monotonic()
     seen = read_batches(spark, spec.path("names"), NAMES_SCHEMA, before=batch_id).select("file_name")
     fresh = new_uploads(lines, seen, spec.skew).persist(StorageLevel.MEMORY_AND_DISK)
     classified = None
@@ -133,12 +150,66 @@ def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batc
         write_batch(upload_metrics(uploads, classified, spec.thresholds), spec.path("file_metrics"),
                     batch_id)
         write_batch(uploads.select("file_name").distinct(), spec.path("names"), batch_id)
+        write_batch(batch_record(spark, spec, batch_id, started), spec.path("runs"), batch_id)
     finally:
         if classified is not None:
             classified.unpersist()
         fresh.unpersist()
 
 
+def batch_record(spark: SparkSession, spec: ArrivalSpec, batch_id: int, started: float) -> DataFrame:
+    """The run record of one stored batch (one row, run-record schema)."""
+    trusted = spark.read.schema(STORED_SCHEMA).parquet(batch_path(spec.path("trusted"), batch_id))
+    quarantined = spark.read.schema(STORED_SCHEMA).parquet(batch_path(spec.path("quarantine"), batch_id))
+    per_key = trusted.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("customer_id").isNull()).alias("_null")
+    )
+    t = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("trusted_rows"),
+        F.coalesce(F.sum("_null"), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.count_if(F.col("_n") > 1).alias("repeated_keys"),
+    ).first()
+    earlier = read_batches(spark, spec.path("trusted"), STORED_SCHEMA, before=batch_id)
+    resent = (
+        trusted.select("sale_id").distinct()
+        .join(earlier.select("sale_id").distinct(), "sale_id", "left_semi")
+        .count()
+    )
+    reasons = {
+        r[REASON_COLUMN]: r["rows"]
+        for r in quarantined.groupBy(REASON_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
+    }
+    n_q = int(sum(reasons.values()))
+    n_t = int(t["trusted_rows"])
+    n_in = int(
+        spark.read.schema(FILE_METRICS_SCHEMA)
+        .parquet(batch_path(spec.path("file_metrics"), batch_id))
+        .agg(F.coalesce(F.sum("input_rows"), F.lit(0)))
+        .first()[0]
+    )
+    failed = n_in != n_t + n_q or t["null_keys"] > 0 or t["repeated_keys"] > 0 or resent > 0
+    run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{spec.checkpoint}#{batch_id}"))
+    one = spark.createDataFrame(
+        [(run_id, dt.datetime.now(dt.timezone.utc), n_in, n_t, n_q, reasons,
+          round(time.monotonic() - started, 2))],
+        "run_id string, run_at timestamp, input_rows bigint, trusted_rows bigint, "
+        "quarantine_rows bigint, rejections_by_reason map<string,bigint>, duration_seconds double",
+    )
+    rate = rejection_rate("quarantine_rows", "input_rows")
+    status = F.lit(FAILED) if failed else run_status(rate, spec.thresholds)
+    return one.select(
+        "run_id", "run_at", "input_rows", "trusted_rows", "quarantine_rows",
+        logged_rate(rate).alias("rejection_rate"), "rejections_by_reason",
+        status.alias("status"), "duration_seconds",
+    )
+
+
+def batch_runs(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
+    """The run record of every processed batch."""
+    cols = [f.name for f in RUN_RECORD_SCHEMA.fields]
+    return read_batches(spark, spec.path("runs"), RUN_RECORD_SCHEMA).select(*cols)
+
+
 def upload_metrics(uploads: DataFrame, classified: DataFrame, limits: Thresholds) -> DataFrame:
     """Per processed upload: counts, reason map, rate and status; an upload
     with a rejected header or no data lines has zero input rows."""
