@@ -131,7 +131,7 @@ def enrich(
         hot_keys = {k: _spread_target(fact, skew) for k in hot_keys}
     # Salts per hot key, as a literal map (at most 1 / share entries).
     salts = F.create_map(*[x for k, b in hot_keys.items() for x in (F.lit(k), F.lit(int(b)))])
-    n_salts = F.coalesce(F.element_at(salts, F.col(key)), F.lit(1))
+    n_salts = F.coalesce(F.try_element_at(salts, F.col(key)), F.lit(1))
     # The salt comes from the row's position in its scan split, so copies of
     # one row spread too; correctness never depends on it (see module doc).
     fact_side = fact.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), n_salts))
@@ -147,7 +147,7 @@ def unmatched(
     dim: DataFrame,
     key: str = "customer_id",
     skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot_keys: Sequence | None = None,
+    hot_keys: Mapping | Sequence | None = None,
 ) -> DataFrame:
     """Fact rows whose key matches no non-NULL key of ``dim``, columns unchanged.
 
