@@ -67,7 +67,7 @@ def quality_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "quality_run_from_files")
     lines = tables.landed_lines(spark, folder)
     verdicts = landed.header_checks(lines)
-    verdicts.where(~F.col("header_ok")).write.mode("overwrite").parquet(f"{root}/rejected_uploads")
+    verdicts.where(~F.col("header_ok")).write.parquet(f"{root}/rejected_uploads")
     rejected = spark.read.parquet(f"{root}/rejected_uploads").count()
     if rejected:
         log.warning("%d uploads rejected for a mismatched header; see %s/rejected_uploads",

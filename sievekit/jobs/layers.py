@@ -116,7 +116,9 @@ def _written(
     root = new_work_dir(spark, purpose)
     trusted, quarantined = inputs.trusted, inputs.quarantine
     tp, qp = f"{root}/trusted", f"{root}/quarantine"
-    layers.write_layers(trusted, quarantined, tp, qp)
+    # The folders are new; replace=True states the layers' semantics (a rerun
+    # into the same folders replaces them) without removing anything here.
+    layers.write_layers(trusted, quarantined, tp, qp, replace=True)
     return layers.read_layers(spark, tp, qp, trusted.schema, quarantined.schema)
 
 

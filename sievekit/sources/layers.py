@@ -1,8 +1,9 @@
 """Trusted and quarantine layers as Parquet.
 
-Writes replace a layer folder; reads always reopen the folder with a declared
-schema, so a checker sees what is stored (not the plan that wrote it) and an
-empty layer still reads back as zero rows with its columns.
+Writes go to a new folder unless the caller asks to replace an existing layer;
+reads always reopen the folder with a declared schema, so a checker sees what
+is stored (not the plan that wrote it) and an empty layer still reads back as
+zero rows with its columns.
 """
 
 from __future__ import annotations
@@ -14,10 +15,14 @@ from pyspark.sql import types as T
 
 
 def write_layer(
-    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, replace: bool = False
 ) -> None:
-    """Write one layer as Parquet, replacing what the folder held."""
-    writer = df.write.mode(mode)
+    """Write one layer as Parquet to ``path``.
+
+    The folder must be new unless ``replace`` is set, in which case what it
+    held is replaced; nothing is removed without that explicit choice.
+    """
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -29,10 +34,12 @@ def write_layers(
     trusted_path: str,
     quarantine_path: str,
     partition_by: Sequence[str] | None = None,
+    replace: bool = False,
 ) -> None:
-    """Write the trusted layer, then the quarantine layer."""
-    write_layer(trusted, trusted_path, partition_by)
-    write_layer(quarantined, quarantine_path, partition_by)
+    """Write the trusted layer, then the quarantine layer (replacing earlier
+    content only when ``replace`` is set)."""
+    write_layer(trusted, trusted_path, partition_by, replace)
+    write_layer(quarantined, quarantine_path, partition_by, replace)
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,7 +69,7 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     work, the lineage is cut, and later filters are not pushed back into the
     parsing expressions.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -71,7 +78,8 @@ def replace_partitions(
 ) -> None:
     """Overwrite only the partitions present in ``df``; others stay untouched.
 
-    Uses dynamic partition overwrite, set on this write alone.
+    Uses dynamic partition overwrite, set on this write alone. This replaces
+    data by design: call it on a layer the caller owns and means to update.
     """
     (
         df.write.mode("overwrite")

@@ -21,7 +21,9 @@ def test_registered_table_shows_new_content_after_overwrite(spark):
     layer_io.write_layer(sales_df(spark, [sale(1, 7)]), path)
     name = catalog.register_table(spark, "catalog_test_db", "t", path, f"{root}/db")
     assert spark.table(name).count() == 1
-    layer_io.write_layer(sales_df(spark, [sale(1, 7), sale(2, 8)]), path)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        layer_io.write_layer(sales_df(spark, [sale(9, 9)]), path)
+    layer_io.write_layer(sales_df(spark, [sale(1, 7), sale(2, 8)]), path, replace=True)
     catalog.register_table(spark, "catalog_test_db", "t", path, f"{root}/db")
     assert spark.table(name).count() == 2
     other = f"{root}/trusted_v2"
