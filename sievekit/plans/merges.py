@@ -3,8 +3,12 @@
 A merge is ``latest_per_key(current ∪ batch)``. Taking the newest row is
 associative, commutative and idempotent, so the merged table does not depend
 on how the input was split into batches, in which order they came, or whether
-a batch was merged twice. Each merge writes a new committed version of the
-table (copy-on-write), so a failed merge leaves the previous version intact.
+a batch was merged twice.
+
+Two forms: ``merge_latest`` writes a new committed version of the whole table
+per merge (copy-on-write; simple, for occasional batches), and
+``MergeOnReadTable`` appends each batch and compacts every few batches, so a
+stream of small batches costs what the batches hold, not what the table holds.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from sievekit.operators.enrich import SkewPolicy, DEFAULT_SKEW, enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN
 from sievekit.sources.versions import VersionedTable
+from sievekit.streaming.sources import read_batches, write_batch
 
 
 def merge_latest(
@@ -60,3 +65,62 @@ def sales_upsert_batch(
 def trusted_view(merged: DataFrame) -> DataFrame:
     """The trusted rows of a merged sales table: keys whose newest row is valid."""
     return merged.where(F.col(REASON_COLUMN).isNull()).drop(REASON_COLUMN)
+
+
+class MergeOnReadTable:
+    """A keyed table kept as a compacted base plus one delta per batch.
+
+    ``merge`` writes a batch's rows under its batch id (cost follows the
+    batch, not the table); ``read`` takes the newest row per key over the base
+    and the deltas written after it. Every ``compact_every`` batches the
+    current rows are committed as a new base, so reads never pile up deltas.
+
+    Replays are safe: a delta folder is rewritten with the same rows, and a
+    base version is committed once. If compaction dies half-way, the previous
+    base and all later deltas still give the same rows.
+    """
+
+    def __init__(
+        self,
+        spark,
+        root: str,
+        schema,
+        keys: Sequence[str],
+        order_by: str,
+        compact_every: int = 8,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.order_by = order_by
+        self.compact_every = max(1, compact_every)
+        self.base = VersionedTable(spark, f"{self.root}/base", schema)
+
+    @property
+    def _deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        columns = [f.name for f in self.schema.fields]
+        write_batch(batch.select(*columns), self._deltas, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Current rows (as of batch ``upto`` when given)."""
+        base_version = self.base.latest_version(before=None if upto is None else upto + 1)
+        base = self.base.read(base_version)
+        deltas = read_batches(self.spark, self._deltas, self.schema)
+        if base_version is not None:
+            deltas = deltas.where(F.col("batch_id") > F.lit(base_version))
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
+        columns = [f.name for f in self.schema.fields]
+        return latest_per_key(base.unionByName(deltas.select(*columns)), self.keys, self.order_by)
+
+    def compact(self, batch_id: int) -> None:
+        """Commit the rows as of ``batch_id`` as a new base (once)."""
+        committed, _ = self.base.state(batch_id)
+        if not committed:
+            self.base.commit(self.read(upto=batch_id), batch_id, committed=False)

@@ -180,3 +180,23 @@ def test_cancelled_sales_count_in_revenue(spark):
     df = sales_df(spark, [sale(1, 7, "10.00", status="cancelled"), sale(2, 7, "5.00")])
     r = revenue_by(df, "category").first()
     assert (r.sales_count, str(r.revenue)) == (2, "15.00")
+
+
+def test_merge_on_read_equals_one_merge_and_survives_replays(spark, scratch):
+    from sievekit.plans.merges import MergeOnReadTable
+    from sievekit.schemas import CUSTOMER_SCHEMA
+    from sievekit.settings import new_work_dir
+
+    rows = [customer(k % 5, f"N{k}", updated_at=dt.date(2026, 1, 1 + k % 9)) for k in range(40)]
+    rows += [customer(None, "Z", updated_at=None), customer(3, "U", updated_at=None)]
+    table = MergeOnReadTable(spark, new_work_dir(spark, "mor_test"), CUSTOMER_SCHEMA,
+                             ["customer_id"], "updated_at", compact_every=3)
+    batches = [rows[i::7] for i in range(7)]
+    for i, b in enumerate(batches):
+        table.merge(customers_df(spark, b), i)
+        if i == 4:
+            table.merge(customers_df(spark, b), i)  # a replayed batch
+    want = latest_per_key(customers_df(spark, rows)).collect()
+    got = table.read().collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert table.base.latest_version() == 5
