@@ -7,13 +7,19 @@ cold one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievekit.functions.rates import rejection_rate
-from sievekit.functions.rules import Rule, reason_column, sales_rules
+from sievekit.functions.rules import (
+    NEGATIVE_TOTAL_REASON,
+    NULL_CUSTOMER_REASON,
+    Rule,
+    reason_column,
+    sales_rules,
+)
 
 MONEY = "decimal(38,2)"
 
@@ -48,16 +54,24 @@ def revenue_by(
     return out
 
 
+# Output column per reason in the sales preset of the daily rejection profile.
+SALES_REASON_COLUMNS = {
+    "null_key_rows": NULL_CUSTOMER_REASON,
+    "negative_total_rows": NEGATIVE_TOTAL_REASON,
+}
+
+
 def rejections_by_day(
-    df: DataFrame, day: str = "sale_date", rules: Sequence[Rule] | None = None
+    df: DataFrame,
+    day: str = "sale_date",
+    rules: Sequence[Rule] | None = None,
+    per_reason: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Per day: input rows, rows per reason, quarantined rows and the rate."""
+    """Per day: input rows, rows per reason (``per_reason`` maps an output
+    column to a reason), quarantined rows and the rate."""
     rules = sales_rules() if rules is None else rules
     reason = reason_column(rules)
-    per_reason = {
-        "null_key_rows": rules[0].reason,
-        "negative_total_rows": rules[1].reason,
-    }
+    per_reason = SALES_REASON_COLUMNS if per_reason is None else per_reason
     tagged = df.select(day, reason.alias("_reason"))
     out = tagged.groupBy(day).agg(
         F.count(F.lit(1)).alias("input_rows"),
