@@ -101,3 +101,17 @@ def test_duration_limit_is_strict(spark):
     )
     out = {r.run_id: r.over_limit for r in durations(history).collect()}
     assert out == {"a": False, "b": True, "c": None}
+
+
+def test_header_only_csv_gives_empty_layers_and_success(spark):
+    from sievekit.schemas import SALES_SCHEMA
+    from sievekit.sources.csv import read_csv, write_csv
+
+    path = new_work_dir(spark, "header_only") + "/landing"
+    write_csv(sales_df(spark, []).coalesce(1), path)
+    sales = read_csv(spark, path, SALES_SCHEMA)
+    assert sales.count() == 0 and sales.schema == SALES_SCHEMA
+    result = run_quality(spark, sales, customers_df(spark, [customer(1)]), spec_for(spark))
+    r = result.record
+    assert (r["input_rows"], r["rejection_rate"], r["rejections_by_reason"], r["status"]) == (
+        0, 0.0, {}, "SUCCESS")
