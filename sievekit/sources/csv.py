@@ -41,9 +41,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
     """Read headed CSV files under ``schema``; fail on a mismatched header or an
-    unparsable value rather than guess."""
+    unparsable value rather than guess.
+
+    With ``schema=None`` the column types are inferred from the files (an extra
+    pass over them), as an exploratory reader: one malformed number then turns
+    its whole column into text, which is why the quality runs declare schemas.
+    """
+    if schema is None:
+        return (
+            spark.read.options(**CSV_OPTIONS)
+            .option("inferSchema", "true")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .csv(path)
+        )
     raw = (
         spark.read.options(**CSV_OPTIONS)
         .option("emptyValue", _EMPTY_MARK)

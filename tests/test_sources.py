@@ -93,3 +93,13 @@ def test_latest_per_key_ignores_row_order(spark, versions, rnd):
     for r in a:
         dated = [d for k, _, d in versions if k == r.customer_id and d is not None]
         assert r.updated_at == (max(dated) if dated else None)
+
+
+def test_csv_inference_reads_numbers_and_dates(spark):
+    path = new_work_dir(spark, "csv_infer") + "/files"
+    write_csv(sales_df(spark, [sale(1, 2, "10.50"), sale(2, None, "-3.00")]).coalesce(1), path)
+    df = read_csv(spark, path, None)
+    types = dict(df.dtypes)
+    assert types["sale_id"] == "int" and types["customer_id"] == "int"
+    assert types["total_amount"] == "double" and types["sale_date"] == "date"
+    assert sorted(r.sale_id for r in df.where("customer_id IS NULL").collect()) == [2]
