@@ -201,8 +201,9 @@ def backfill_sale_dates(
     ``sale_date`` and replace only those partitions.
 
     The layer is first built for all dates; the backfill then recomputes the
-    range from the sales (the date filter reaches the Parquet scan) and
-    overwrites just the partitions it produces.
+    range from the sales (the date filter reaches the Parquet scan), replaces
+    the partitions it produces and empties any day of the range that no longer
+    has trusted rows.
     """
     inputs = SalesInputs(spark, folder)
     root = new_work_dir(spark, "backfill_sale_dates")
@@ -211,7 +212,7 @@ def backfill_sale_dates(
 
     in_range = inputs.sales.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
     rebuilt = enrich(valid(in_range), inputs.current_customers, hot_keys=inputs.hot_customer_keys)
-    layers.replace_partitions(rebuilt, path, ["sale_date"])
+    layers.replace_partition_range(rebuilt, path, "sale_date", first, last, inputs.trusted.schema)
     return layers.read_layer(spark, path, inputs.trusted.schema).select(*inputs.trusted.columns)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -87,3 +88,27 @@ def replace_partitions(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_partition_range(
+    df: DataFrame, path: str, column: str, first, last, schema: T.StructType
+) -> None:
+    """Make the ``column`` partitions of the layer at ``path`` between ``first``
+    and ``last`` (inclusive) hold exactly the rows of ``df``.
+
+    Partitions present in ``df`` are replaced by dynamic overwrite. A partition
+    in the range that the layer holds but ``df`` does not (every row of that
+    day is now quarantined, say) is then replaced by an empty one. Those days
+    are found with a partition-pruned query and are at most the days of the
+    range, so the loop over them is bounded by the range, not by the data.
+    Partitions outside the range are never touched.
+    """
+    in_range = F.col(column).between(F.lit(first), F.lit(last))
+    rebuilt = df.where(in_range)
+    replace_partitions(rebuilt, path, [column])
+    stored = read_layer(df.sparkSession, path, schema).where(in_range).select(column).distinct()
+    stale = stored.join(rebuilt.select(column).distinct(), column, "left_anti").collect()
+    empty = df.sparkSession.createDataFrame([], schema).drop(column)
+    for row in stale:
+        value = row[column]
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")

@@ -115,3 +115,18 @@ def test_header_only_csv_gives_empty_layers_and_success(spark):
     r = result.record
     assert (r["input_rows"], r["rejection_rate"], r["rejections_by_reason"], r["status"]) == (
         0, 0.0, {}, "SUCCESS")
+
+
+def test_partition_range_replacement_empties_days_left_without_rows(spark):
+    from sievekit.schemas import SALES_SCHEMA
+    from sievekit.sources import layers as layer_io
+
+    path = new_work_dir(spark, "range_test") + "/layer"
+    d0, d1, d2 = dt.date(2025, 5, 31), dt.date(2025, 6, 2), dt.date(2025, 6, 3)
+    before = sales_df(spark, [sale(1, 7, day=d0), sale(2, 7, day=d1), sale(3, 7, day=d2)])
+    layer_io.write_layer(before, path, partition_by=["sale_date"])
+    rebuilt = sales_df(spark, [sale(20, 8, day=d1), sale(21, 8, day=d1)])
+    layer_io.replace_partition_range(rebuilt, path, "sale_date", dt.date(2025, 6, 1),
+                                     dt.date(2025, 6, 30), SALES_SCHEMA)
+    after = layer_io.read_layer(spark, path, SALES_SCHEMA)
+    assert sorted((r.sale_id, r.sale_date) for r in after.collect()) == [(1, d0), (20, d1), (21, d1)]
