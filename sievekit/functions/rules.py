@@ -49,6 +49,7 @@ MALFORMED_REASON = "malformed row"
 
 
 def sales_rules() -> tuple[Rule, ...]:
+    """The sales preset, in order: a NULL customer key, then a total below zero."""
     return (
         is_null("customer_id", NULL_CUSTOMER_REASON),
         below_zero("total_amount", NEGATIVE_TOTAL_REASON),

@@ -26,30 +26,37 @@ class SalesInputs:
 
     @cached_property
     def sales(self) -> DataFrame:
+        """Every sales row as stored."""
         return tables.sales(self.spark, self.folder)
 
     @cached_property
     def customers(self) -> DataFrame:
+        """Every customer version as stored."""
         return tables.customer_versions(self.spark, self.folder)
 
     @cached_property
     def classified(self) -> DataFrame:
+        """Every sale with its quarantine reason (NULL when valid)."""
         return classify(self.sales)
 
     @cached_property
     def valid(self) -> DataFrame:
+        """Sales that break no rule."""
         return valid(self.sales)
 
     @cached_property
     def quarantine(self) -> DataFrame:
+        """Sales that break a rule, with the reason."""
         return quarantine(self.sales)
 
     @cached_property
     def current_customers(self) -> DataFrame:
+        """The newest version of each customer."""
         return latest_per_key(self.customers)
 
     @cached_property
     def hot_customer_keys(self) -> dict:
+        """Hot customer keys of the valid sales and their salt counts (one sampled job)."""
         if self.skew is None:
             return {}
         return find_hot_keys(self.valid, "customer_id", self.skew)
@@ -66,6 +73,7 @@ class SalesInputs:
 
     @cached_property
     def trusted(self) -> DataFrame:
+        """Valid sales enriched with the current customer's attributes."""
         return enrich(
             self.valid, self.current_customers, skew=self.skew, hot_keys=self.hot_customer_keys
         )

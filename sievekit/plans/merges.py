@@ -102,6 +102,7 @@ class MergeOnReadTable:
         return f"{self.root}/deltas"
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the batch's rows as delta ``batch_id``; compact every few batches."""
         columns = [f.name for f in self.schema.fields]
         write_batch(batch.select(*columns), self._deltas, batch_id)
         if (batch_id + 1) % self.compact_every == 0:

@@ -87,6 +87,9 @@ class RunSpec:
 
 @dataclass
 class RunResult:
+    """What a run logged, the check rows it computed, where it wrote, and
+    whether it was published."""
+
     record: dict
     checks: list[dict]
     trusted_path: str

@@ -21,6 +21,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None
 ) -> DataFrame:
+    """The table ``name`` under ``folder``, with ``schema`` declared when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_path(folder, name))
 

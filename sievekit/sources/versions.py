@@ -21,6 +21,8 @@ _COMMIT_SCHEMA = "version bigint, committed_at timestamp, path string"
 
 
 class VersionedTable:
+    """Immutable versions under ``root/v=<n>`` and their commit log."""
+
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")

@@ -127,6 +127,7 @@ def new_uploads(
 
 
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
+    """Handle one micro-batch of landed lines (steps 1-5 of the module doc)."""
     started = time.monotonic()
     seen = read_batches(spark, spec.path("names"), NAMES_SCHEMA, before=batch_id).select("file_name")
     fresh = new_uploads(lines, seen, spec.skew).persist(StorageLevel.MEMORY_AND_DISK)
@@ -239,6 +240,8 @@ def upload_metrics(uploads: DataFrame, classified: DataFrame, limits: Thresholds
 
 
 def start_file_arrival(spark: SparkSession, spec: ArrivalSpec, available_now: bool = True) -> StreamingQuery:
+    """Start the stream; ``available_now`` processes what has landed and stops,
+    otherwise it keeps polling every minute."""
     stream = landed_stream(spark, spec.landing, LANDED_LINE_SCHEMA, spec.max_files_per_trigger)
     writer = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, spec, df, bid))
@@ -265,6 +268,7 @@ def stored_lines(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
 
 
 def file_metrics(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
+    """Per-upload metrics of every processed upload."""
     cols = [f.name for f in FILE_METRICS_SCHEMA.fields]
     return read_batches(spark, spec.path("file_metrics"), FILE_METRICS_SCHEMA).select(*cols)
 
