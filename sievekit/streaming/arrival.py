@@ -100,6 +100,11 @@ class ArrivalSpec:
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     skew: SkewPolicy | None = DEFAULT_SKEW
     max_files_per_trigger: int | None = 1
+    # How many earlier batches a batch's sale keys are checked against; None
+    # means all of them. The check reads only the key column, and batch
+    # folders are partitions, so a lookback prunes the scan to recent batches;
+    # a whole-layer uniqueness check then belongs to the periodic batch run.
+    uniqueness_lookback: int | None = None
 
     def path(self, part: str) -> str:
         return f"{self.out_root.rstrip('/')}/{part}"
@@ -171,6 +176,8 @@ def batch_record(spark: SparkSession, spec: ArrivalSpec, batch_id: int, started:
         F.count_if(F.col("_n") > 1).alias("repeated_keys"),
     ).first()
     earlier = read_batches(spark, spec.path("trusted"), STORED_SCHEMA, before=batch_id)
+    if spec.uniqueness_lookback is not None:
+        earlier = earlier.where(F.col("batch_id") >= F.lit(batch_id - spec.uniqueness_lookback))
     resent = (
         trusted.select("sale_id").distinct()
         .join(earlier.select("sale_id").distinct(), "sale_id", "left_semi")
