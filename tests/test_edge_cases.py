@@ -200,3 +200,21 @@ def test_merge_on_read_equals_one_merge_and_survives_replays(spark, scratch):
     got = table.read().collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert table.base.latest_version() == 5
+
+
+def test_merge_on_read_ignores_an_uncommitted_compaction(spark):
+    from sievekit.plans.merges import MergeOnReadTable
+    from sievekit.schemas import CUSTOMER_SCHEMA
+    from sievekit.settings import new_work_dir
+
+    table = MergeOnReadTable(spark, new_work_dir(spark, "mor_crash"), CUSTOMER_SCHEMA,
+                             ["customer_id"], "updated_at", compact_every=100)
+    table.merge(customers_df(spark, [customer(1, "A", updated_at=dt.date(2026, 1, 1))]), 0)
+    table.merge(customers_df(spark, [customer(1, "B", updated_at=dt.date(2026, 2, 1))]), 1)
+    # A compaction that died after writing its folder but before its commit record.
+    customers_df(spark, [customer(1, "STALE", updated_at=dt.date(2030, 1, 1))]).write.parquet(
+        table.base.path(1))
+    assert [r.name for r in table.read().collect()] == ["B"]
+    table.compact(1)
+    assert [r.name for r in table.read().collect()] == ["B"]
+    assert table.base.latest_version() == 1
