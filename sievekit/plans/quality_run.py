@@ -28,6 +28,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,14 +109,14 @@ def publications_path(output_root: str) -> str:
 
 
 def published_layers(spark: SparkSession, output_root: str) -> DataFrame:
-    """Every publication, newest last: run_id, published_at, trusted and quarantine paths."""
-    return (
-        spark.read.schema(
-            "run_id string, published_at timestamp, trusted_path string, quarantine_path string"
-        )
-        .json(publications_path(output_root))
-        .orderBy("published_at")
-    )
+    """Every publication, newest last: run_id, published_at, trusted and
+    quarantine paths; empty when nothing was published yet."""
+    schema = "run_id string, published_at timestamp, trusted_path string, quarantine_path string"
+    try:
+        pubs = spark.read.schema(schema).json(publications_path(output_root))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return pubs.orderBy("published_at")
 
 
 def layer_checks(
@@ -156,24 +157,35 @@ def run_quality(
     run_dir = f"{spec.output_root.rstrip('/')}/runs/{run_id}"
     trusted_path, quarantine_path = f"{run_dir}/trusted", f"{run_dir}/quarantine"
 
-    seen = Observation("input")
-    observed_sales = sales.observe(seen, F.count(F.lit(1)).alias("input_rows"))
-    quarantined = quarantine(observed_sales, spec.rules)
-    trusted = enrich(
-        valid(sales, spec.rules).drop(*spec.trusted_drop),
-        latest_per_key(customers, [spec.key]),
-        key=spec.key,
-        skew=spec.skew,
-    )
+    try:
+        seen = Observation("input")
+        observed_sales = sales.observe(seen, F.count(F.lit(1)).alias("input_rows"))
+        quarantined = quarantine(observed_sales, spec.rules)
+        trusted = enrich(
+            valid(sales, spec.rules).drop(*spec.trusted_drop),
+            latest_per_key(customers, [spec.key]),
+            key=spec.key,
+            skew=spec.skew,
+        )
 
-    layers.write_layer(trusted, trusted_path, spec.partition_by)
-    layers.write_layer(quarantined, quarantine_path, spec.partition_by)
-    input_rows = int(seen.get["input_rows"])
+        layers.write_layer(trusted, trusted_path, spec.partition_by)
+        layers.write_layer(quarantined, quarantine_path, spec.partition_by)
+        input_rows = int(seen.get["input_rows"])
 
-    stored_trusted, stored_quarantine = layers.read_layers(
-        spark, trusted_path, quarantine_path, trusted.schema, quarantined.schema
-    )
-    stats, reasons = layer_checks(stored_trusted, stored_quarantine, spec.unique_key, spec.key)
+        stored_trusted, stored_quarantine = layers.read_layers(
+            spark, trusted_path, quarantine_path, trusted.schema, quarantined.schema
+        )
+        stats, reasons = layer_checks(stored_trusted, stored_quarantine, spec.unique_key, spec.key)
+    except Exception as err:
+        # The run broke before it could be checked: log it as FAILED, then raise.
+        record = {
+            "run_id": run_id, "run_at": run_at, "input_rows": None, "trusted_rows": None,
+            "quarantine_rows": None, "rejection_rate": None, "rejections_by_reason": None,
+            "status": FAILED, "duration_seconds": round(time.monotonic() - started, 2),
+        }
+        broken = RunResult(record, [], trusted_path, quarantine_path, published=False)
+        runlog.append_runs(broken.record_frame(spark).coalesce(1), spec.log_dir)
+        raise RunFailed(dict(record, failed_checks=[f"error: {type(err).__name__}"])) from err
     quarantine_rows = int(sum(reasons.values()))
     trusted_rows = int(stats["trusted_rows"])
 

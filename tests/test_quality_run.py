@@ -130,3 +130,19 @@ def test_partition_range_replacement_empties_days_left_without_rows(spark):
                                      dt.date(2025, 6, 30), SALES_SCHEMA)
     after = layer_io.read_layer(spark, path, SALES_SCHEMA)
     assert sorted((r.sale_id, r.sale_date) for r in after.collect()) == [(1, d0), (20, d1), (21, d1)]
+
+
+def test_a_run_that_breaks_is_logged_as_failed(spark):
+    from pyspark.sql import functions as F
+
+    sales, custs = sample(spark)
+    broken = sales.withColumn(
+        "product", F.when(F.col("sale_id") == 1020, F.raise_error(F.lit("bad row"))).otherwise(F.col("product"))
+    )
+    spec = spec_for(spark)
+    with pytest.raises(RunFailed) as err:
+        run_quality(spark, broken, custs, spec)
+    assert err.value.record["status"] == "FAILED"
+    logged = runlog.read_runs(spark, spec.log_dir).collect()
+    assert [(r.status, r.input_rows) for r in logged] == [("FAILED", None)]
+    assert published_layers(spark, spec.output_root).count() == 0
