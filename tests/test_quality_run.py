@@ -146,3 +146,14 @@ def test_a_run_that_breaks_is_logged_as_failed(spark):
     logged = runlog.read_runs(spark, spec.log_dir).collect()
     assert [(r.status, r.input_rows) for r in logged] == [("FAILED", None)]
     assert published_layers(spark, spec.output_root).count() == 0
+
+
+def test_date_partitioned_run_reads_back_and_reconciles(spark):
+    sales, custs = sample(spark)
+    spec = spec_for(spark, partition_by=("sale_date",))
+    result = run_quality(spark, sales, custs, spec)
+    r = result.record
+    assert (r["input_rows"], r["trusted_rows"], r["quarantine_rows"], r["status"]) == (41, 33, 8, "WARNING")
+    stored = spark.read.parquet(result.trusted_path)
+    assert stored.count() == 33 and "sale_date" in stored.columns
+    assert all(c["passed"] for c in result.checks)
