@@ -84,6 +84,10 @@ class RunSpec:
     key: str = "customer_id"
     unique_key: str = "sale_id"
     trusted_drop: Sequence[str] = ()
+    # Treat exact copies of a row (re-sent sales) as one row before anything
+    # else. Off by default: then copies count as input and fail the
+    # uniqueness check, as a re-send should be noticed.
+    collapse_exact_repeats: bool = False
 
 
 @dataclass
@@ -157,6 +161,9 @@ def run_quality(
     run_dir = f"{spec.output_root.rstrip('/')}/runs/{run_id}"
     trusted_path, quarantine_path = f"{run_dir}/trusted", f"{run_dir}/quarantine"
 
+    if spec.collapse_exact_repeats:
+        # Combined map-side, so even a huge group of copies moves as one row per task.
+        sales = sales.dropDuplicates()
     try:
         seen = Observation("input")
         observed_sales = sales.observe(seen, F.count(F.lit(1)).alias("input_rows"))

@@ -157,3 +157,13 @@ def test_date_partitioned_run_reads_back_and_reconciles(spark):
     stored = spark.read.parquet(result.trusted_path)
     assert stored.count() == 33 and "sale_date" in stored.columns
     assert all(c["passed"] for c in result.checks)
+
+
+def test_collapsing_exact_resends_lets_the_run_pass(spark):
+    sales, custs = sample(spark)
+    resent = sales.unionByName(sales.where(F.col("sale_id").isin(1001, 1002)))
+    with pytest.raises(RunFailed):
+        run_quality(spark, resent, custs, spec_for(spark))
+    result = run_quality(spark, resent, custs, spec_for(spark, collapse_exact_repeats=True))
+    r = result.record
+    assert (r["input_rows"], r["trusted_rows"], r["status"]) == (41, 33, "WARNING")
