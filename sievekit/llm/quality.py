@@ -15,7 +15,7 @@ WIDTH, FILTERS = 5, 12
 # Chunks are CHUNK bytes long and start every STEP bytes, so neighbours overlap by half.
 CHUNK, STEP = 512, 256
 # Chunks of a document that training looks at, spread evenly over it.
-TRAIN_CHUNKS = 8
+TRAIN_CHUNKS = 4
 # Steps scored at once.
 BLOCK = 256
 
@@ -64,7 +64,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", most_
     chunks = append_columns(drawn, "text", [T.StructField("chunks", T.BinaryType())], compute)
     table = chunks.select("label", "chunks").toArrow().sort_by("chunks")
     raw = np.frombuffer(b"".join(table["chunks"].to_pylist()), np.uint8)
-    model.fit(raw.reshape(-1, TRAIN_CHUNKS, CHUNK), table["label"].to_numpy().astype(np.float32), epochs=3)
+    model.fit(raw.reshape(-1, TRAIN_CHUNKS, CHUNK), table["label"].to_numpy().astype(np.float32), epochs=10)
     return model
 
 
