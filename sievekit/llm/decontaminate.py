@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sievekit.llm.rows import append_columns
+from sievekit.llm.rows import append_columns, keep_where
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Lower case for ASCII letters, blanks for ASCII marks.
@@ -144,6 +144,19 @@ class Benchmark:
         return found
 
 
+def blocks(benchmark: DataFrame, item_id: str, item_text: str, shortest: int, block_words: int):
+    """The benchmark as broadcasts of about ``block_words`` words, one after the other.
+
+    Equal rows count once. There is at least one block, empty for an empty benchmark.
+    """
+    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct()
+    total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    count = max(1, -(-total // block_words))
+    for block in range(count):
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(count)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in part], shortest))
+
+
 def with_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -162,34 +175,44 @@ def with_leaks(
     null texts match nothing. A benchmark of more than ``block_words`` words is
     taken in several passes over ``docs``.
     """
-    items = benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).distinct()
     leak = T.StructType(
         [
-            T.StructField("item_id", items.schema["id"].dataType),
+            T.StructField("item_id", benchmark.schema[item_id].dataType),
             T.StructField("coverage", T.DoubleType()),
             T.StructField("tiles", T.ArrayType(TILE)),
         ]
     )
-    field = T.StructField("leaks", T.ArrayType(leak))
-    total = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    blocks = max(1, -(-total // block_words))
     result = docs
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(Benchmark([tuple(r) for r in part], shortest))
+    for block, shared in enumerate(blocks(benchmark, item_id, item_text, shortest, block_words)):
 
         def compute(shared=shared):
             from pyspark.sql.pandas.types import to_arrow_type
 
-            kind = to_arrow_type(field.dataType)
-
-            def work(texts: pa.Array) -> list[pa.Array]:
-                return [pa.array([shared.value.leaks(t, coverage) for t in texts.to_pylist()], kind)]
+            kind = to_arrow_type(T.ArrayType(leak))
+            return lambda texts: [pa.array([shared.value.leaks(t, coverage) for t in texts.to_pylist()], kind)]
 
-            return work
-
-        name = "leaks" if block == 0 else "more_leaks_"
-        result = append_columns(result, text, [T.StructField(name, field.dataType)], compute)
+        name = "more_leaks_" if block else "leaks"
+        result = append_columns(result, text, [T.StructField(name, T.ArrayType(leak))], compute)
         if block:
             result = result.withColumn("leaks", F.concat("leaks", name)).drop(name)
     return result
+
+
+def without_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    shortest: int = 5,
+    coverage: float = 0.8,
+    block_words: int = 2_000_000,
+) -> DataFrame:
+    """The rows of ``docs`` that give away no benchmark item; see ``with_leaks``."""
+    for shared in blocks(benchmark, item_id, item_text, shortest, block_words):
+
+        def compute(shared=shared):
+            return lambda texts: pa.array([not shared.value.leaks(t, coverage) for t in texts.to_pylist()], pa.bool_())
+
+        docs = keep_where(docs, text, compute)
+    return docs

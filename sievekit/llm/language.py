@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sievekit.llm.rows import append_columns, in_slices
+from sievekit.llm.rows import append_columns, in_slices, keep_where
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -109,3 +109,13 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return append_columns(docs, text, fields, compute)
+
+
+def recognized(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the learned languages."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compute():
+        return lambda texts: pa.array([shared.value.predict(t)[0] != UNKNOWN for t in texts.to_pylist()], pa.bool_())
+
+    return keep_where(docs, text, compute)

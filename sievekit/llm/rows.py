@@ -48,6 +48,19 @@ def append_columns(
     return df.mapInArrow(run, schema)
 
 
+def keep_where(df: DataFrame, source: str, compute: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
+    """The rows of ``df``, all columns unchanged, for which the function that
+    ``compute`` returns gives true on the column ``source``."""
+    read = df.columns.index(source)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = compute()
+        for batch in in_slices(batches):
+            yield batch.filter(work(batch.column(read)))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once under the shared work folder and read back.
 
