@@ -7,22 +7,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sievekit.operators.classify import classify, quarantine, valid
-from sievekit.operators.enrich import DEFAULT_SKEW, SkewPolicy, enrich, find_hot_keys
+from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.sources import tables
 
 
 class SalesInputs:
-    """Sales, customers and what the quality rules make of them.
+    """Sales, customers and what the quality rules make of them."""
 
-    Hot customer keys are found once per instance and shared by every join
-    built from it.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, skew: SkewPolicy | None = DEFAULT_SKEW):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.skew = skew
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -54,13 +49,6 @@ class SalesInputs:
         """The newest version of each customer."""
         return latest_per_key(self.customers)
 
-    @cached_property
-    def hot_customer_keys(self) -> dict:
-        """Hot customer keys of the valid sales and their salt counts (one sampled job)."""
-        if self.skew is None:
-            return {}
-        return find_hot_keys(self.valid, "customer_id", self.skew)
-
     @property
     def trusted_facts(self) -> DataFrame:
         """The trusted rows when no customer attribute is needed.
@@ -74,6 +62,4 @@ class SalesInputs:
     @cached_property
     def trusted(self) -> DataFrame:
         """Valid sales enriched with the current customer's attributes."""
-        return enrich(
-            self.valid, self.current_customers, skew=self.skew, hot_keys=self.hot_customer_keys
-        )
+        return enrich(self.valid, self.current_customers)

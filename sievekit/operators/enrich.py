@@ -4,98 +4,23 @@ The dimension must hold one row per key (``latest_per_key`` guarantees that),
 so each fact row meets at most one match and the row count is preserved.
 
 Skew. Sales concentrate on a few customers: one walk-in key may hold a large
-share of all rows. A sort-merge join would send every row of that key to one
-task. ``enrich`` therefore finds hot keys from a sample of the fact side and
-salts them: each hot fact row gets a salt in ``[0, buckets)`` and the matching
-dimension row is copied once per salt, so the hot key is spread over
-``buckets`` tasks. Cold keys keep salt 0 and join as usual. Because every salt
-of a hot key finds the same dimension row, the result does not depend on which
-salt a row gets; the salt is only about balance. Adaptive execution's skew-join
-splitting stays on as a second line for keys below the hot threshold, and
-Spark's own size checks choose a broadcast when the dimension is small.
+share of all rows. Adaptive execution splits such a key over many tasks by its
+real size, but only where both sides of the join come straight from a shuffle.
+A dimension that was aggregated by the key alone already lies as the join needs
+it and would not be shuffled again. The join therefore runs on the key and its
+hash: the result is the same, and both sides are shuffled for it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievekit.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_PREFIX
 
-_SALT = "__sievekit_salt"
-
-
-@dataclass(frozen=True)
-class SkewPolicy:
-    """How hot keys are found and spread.
-
-    share: a key is hot when it holds at least this fraction of sampled rows.
-        At most ``1 / share`` keys can qualify, which bounds what is collected
-        and how many dimension rows are copied.
-    sample_fraction: fraction of fact rows read for detection (a pruned scan of
-        the key column only).
-    min_hits: sampled rows a key needs before it can be hot, so that noise in a
-        small sample does not salt ordinary keys.
-    buckets: the partition count a hot key is spread against; by default the
-        session's shuffle partitions. A hot key holding a fraction ``f`` of the
-        rows gets about ``f * buckets`` salts (at least 2), so the copies of
-        dimension rows add up to at most ``buckets`` whatever the data volume.
-    """
-
-    share: float = 0.002
-    sample_fraction: float = 0.02
-    min_hits: int = 25
-    buckets: int | None = None
-    seed: int = 20240611
-
-
-DEFAULT_SKEW = SkewPolicy()
-
-
-def find_hot_keys(df: DataFrame, key: str, policy: SkewPolicy = DEFAULT_SKEW) -> dict:
-    """Keys holding at least ``policy.share`` of a sample of ``df``, each with
-    the number of salts to spread it over.
-
-    One job: the sampled key column is counted per key and the hottest
-    ``ceil(1 / share)`` keys are taken; since no more keys can pass the share
-    threshold, the cut loses none of them.
-    """
-    seen = Observation("sampled")
-    sampled = (
-        df.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(fraction=policy.sample_fraction, seed=policy.seed)
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
-    )
-    most = int(1 / policy.share) + 1
-    top = (
-        sampled.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") >= policy.min_hits)
-        .orderBy(F.col("hits").desc())
-        .limit(most)
-        .collect()
-    )
-    if not top:
-        return {}
-    total = seen.get.get("rows", 0) or 0
-    spread = _spread_target(df, policy)
-    return {
-        r[key]: min(spread, max(2, math.ceil(r["hits"] / total * spread)))
-        for r in top
-        if r["hits"] >= policy.share * total
-    }
-
-
-def _spread_target(df: DataFrame, policy: SkewPolicy | None) -> int:
-    target = (policy or DEFAULT_SKEW).buckets
-    if not target:
-        target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, target)
+_HASH = "__sievekit_hash"
 
 
 def enrich(
@@ -104,59 +29,28 @@ def enrich(
     key: str = "customer_id",
     columns: Sequence[str] = CUSTOMER_ATTRIBUTES,
     prefix: str = CUSTOMER_PREFIX,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot_keys: Mapping | Sequence | None = None,
     extra: dict | None = None,
 ) -> DataFrame:
     """All fact columns in order, then ``prefix + c`` for each dimension column.
 
     Unmatched facts keep NULL attributes. ``dim`` must have one row per key.
     ``extra`` maps output names to dimension Columns to carry as well (for
-    example a match marker). Pass ``skew=None`` to join without hot-key salting,
-    or ``hot_keys`` to reuse keys found earlier (a mapping of key to salts, or
-    a list of keys, each then spread over the policy's partition count).
+    example a match marker).
     """
     attrs = [F.col(c).alias(prefix + c) for c in columns]
     attrs += [expr.alias(name) for name, expr in (extra or {}).items()]
     attr_names = [prefix + c for c in columns] + list((extra or {}).keys())
-    dim_side = dim.where(F.col(key).isNotNull()).select(F.col(key), *attrs)
-
-    if hot_keys is None and skew is not None:
-        hot_keys = find_hot_keys(fact, key, skew)
-    if not hot_keys:
-        joined = fact.join(dim_side, on=key, how="left")
-        return joined.select(*fact.columns, *attr_names)
-
-    if not isinstance(hot_keys, Mapping):
-        hot_keys = {k: _spread_target(fact, skew) for k in hot_keys}
-    # Salts per hot key, as a literal map (at most 1 / share entries).
-    salts = F.create_map(*[x for k, b in hot_keys.items() for x in (F.lit(k), F.lit(int(b)))])
-    n_salts = F.coalesce(F.try_element_at(salts, F.col(key)), F.lit(1))
-    # The salt comes from the row's position in its scan split, so copies of
-    # one row spread too; correctness never depends on it (see module doc).
-    fact_side = fact.withColumn(_SALT, F.pmod(F.monotonically_increasing_id(), n_salts))
-    dim_salted = dim_side.withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), n_salts - F.lit(1)))
-    )
-    joined = fact_side.join(dim_salted, on=[key, _SALT], how="left")
+    dim_side = dim.where(F.col(key).isNotNull()).select(F.col(key), F.xxhash64(key).alias(_HASH), *attrs)
+    joined = fact.withColumn(_HASH, F.xxhash64(key)).join(dim_side, on=[key, _HASH], how="left")
     return joined.select(*fact.columns, *attr_names)
 
 
-def unmatched(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str = "customer_id",
-    skew: SkewPolicy | None = DEFAULT_SKEW,
-    hot_keys: Mapping | Sequence | None = None,
-) -> DataFrame:
+def unmatched(fact: DataFrame, dim: DataFrame, key: str = "customer_id") -> DataFrame:
     """Fact rows whose key matches no non-NULL key of ``dim``, columns unchanged.
 
     Computed as an enrichment with a match marker, so it shares the skew
     handling of ``enrich``; ``dim`` may hold several rows per key.
     """
     keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-    marked = enrich(
-        fact, keys, key=key, columns=(), prefix="", skew=skew, hot_keys=hot_keys,
-        extra={"__sievekit_matched": F.lit(True)},
-    )
+    marked = enrich(fact, keys, key=key, columns=(), prefix="", extra={"__sievekit_matched": F.lit(True)})
     return marked.where(F.col("__sievekit_matched").isNull()).select(*fact.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sievekit.functions.rules import Rule, sales_rules
 from sievekit.operators.classify import classify
-from sievekit.operators.enrich import SkewPolicy, DEFAULT_SKEW, enrich
+from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN
 from sievekit.sources.versions import VersionedTable
@@ -49,14 +49,13 @@ def sales_upsert_batch(
     batch: DataFrame,
     current_customers: DataFrame,
     rules: Sequence[Rule] | None = None,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
 ) -> DataFrame:
     """A batch of sales ready to merge by sale_id: every row with a key,
     classified, valid rows enriched with the current customer. Quarantined
     rows are kept too, so that a later invalid re-send hides an earlier
     valid version."""
     keyed = classify(batch.where(F.col("sale_id").isNotNull()), rules or sales_rules())
-    return enrich(keyed, current_customers, skew=skew).select(
+    return enrich(keyed, current_customers).select(
         *keyed.columns,
         *[F.when(F.col(REASON_COLUMN).isNull(), F.col(c)).alias(c) for c in ENRICHED_COLUMNS],
     )

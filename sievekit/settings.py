@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the engine is designed for. Adaptive execution re-plans joins and
-# partition counts from real shuffle sizes; skew-join splitting backs up the
-# explicit hot-key salting in ``operators.enrich``.
+# partition counts from real shuffle sizes; skew-join splitting
+# spreads the hot keys of the joins in ``operators.enrich``.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

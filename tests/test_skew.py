@@ -1,33 +1,35 @@
-"""Hot-key handling on the sf0.01 tables, where one walk-in customer holds
-about a tenth of all sales."""
+"""A customer that holds a large share of all sales is split over several tasks."""
 
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from sievekit.jobs.inputs import SalesInputs
 from sievekit.operators.enrich import enrich
-
-
-@pytest.fixture(scope="module")
-def sf_mid(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-def test_walk_in_customer_is_found_hot(spark, sf_mid):
-    inputs = SalesInputs(spark, sf_mid)
-    hot = inputs.hot_customer_keys
-    top = (
-        inputs.valid.groupBy("customer_id").count().orderBy(F.col("count").desc()).first()
-    )
-    assert top.customer_id in hot
-    assert 2 <= hot[top.customer_id]
-
-
-def test_salted_enrichment_equals_plain_join(spark, sf_mid):
-    inputs = SalesInputs(spark, sf_mid)
-    salted = inputs.trusted
-    plain = enrich(inputs.valid, inputs.current_customers, skew=None)
-    assert salted.count() == inputs.valid.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+from tests.test_plans import plan
+
+LOW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture()
+def low_limits(spark):
+    before = {k: spark.conf.get(k, None) for k in LOW_LIMITS}
+    for k, v in LOW_LIMITS.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_customer_is_split_by_size(spark, data_root, low_limits):
+    inputs = SalesInputs(spark, os.path.join(data_root, "sf0.01"))
+    # Spark splits by map task, so the sales have to come from several.
+    trusted = enrich(inputs.valid.repartition(8), inputs.current_customers)
+    assert len(trusted.collect()) == inputs.valid.count()
+    assert "skew=true" in plan(trusted, mode="simple")
