@@ -7,7 +7,7 @@ never bound by position. Data lines are parsed strictly, and a line that does
 not fit the declared schema is flagged ``malformed`` rather than dropped.
 
 Header verdicts are one row per upload, computed by an aggregation, and reach
-the data lines by the skew-salted join of ``operators.enrich``: a single huge
+the data lines by the join of ``operators.enrich``: a single huge
 upload is spread over many tasks instead of landing on one.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sievekit.functions.csvline import header_matches, strip_cr, with_parsed_fields
-from sievekit.operators.enrich import DEFAULT_SKEW, SkewPolicy, enrich
+from sievekit.operators.enrich import enrich
 from sievekit.schemas import SALES_FILE_COLUMNS, SALES_FILE_SCHEMA
 
 UPLOAD_KEYS = ("file_name", "arrived_at")
@@ -34,7 +34,7 @@ def upload_id() -> Column:
     )
 
 
-def _is_data_line() -> Column:
+def is_data_line() -> Column:
     return (F.col("line_no") > 1) & (strip_cr(F.col("line")) != F.lit(""))
 
 
@@ -46,25 +46,28 @@ def header_checks(lines: DataFrame, columns=SALES_FILE_COLUMNS) -> DataFrame:
             F.max(F.when(F.col("line_no") == 1, header_matches(F.col("line"), columns))),
             F.lit(False),
         ).alias("header_ok"),
-        F.count_if(_is_data_line()).alias("data_lines"),
+        F.count_if(is_data_line()).alias("data_lines"),
     )
 
 
 def accepted_data_lines(
-    lines: DataFrame, columns=SALES_FILE_COLUMNS, skew: SkewPolicy | None = DEFAULT_SKEW
+    lines: DataFrame, columns=SALES_FILE_COLUMNS
 ) -> DataFrame:
     """Data lines (not blank) of uploads whose header is accepted, with the
     upload verdict joined on."""
-    verdicts = header_checks(lines, columns).select(upload_id().alias(_UPLOAD), "header_ok")
-    data = lines.where(_is_data_line()).withColumn(_UPLOAD, upload_id())
-    joined = enrich(data, verdicts, key=_UPLOAD, columns=("header_ok",), prefix="", skew=skew)
+    # Only first lines decide, and that filter reaches the scan.
+    first = lines.where(F.col("line_no") == 1).select(
+        upload_id().alias(_UPLOAD), header_matches(F.col("line"), columns).alias("header_ok")
+    )
+    verdicts = first.groupBy(_UPLOAD).agg(F.max("header_ok").alias("header_ok"))
+    data = lines.where(is_data_line()).withColumn(_UPLOAD, upload_id())
+    joined = enrich(data, verdicts, key=_UPLOAD, columns=("header_ok",), prefix="")
     return joined.where(F.col("header_ok")).drop("header_ok", _UPLOAD)
 
 
 def parse_lines(
     lines: DataFrame,
     schema: T.StructType = SALES_FILE_SCHEMA,
-    skew: SkewPolicy | None = DEFAULT_SKEW,
     keep_line: bool = False,
 ) -> DataFrame:
     """Typed rows of every data line of every accepted upload.
@@ -72,15 +75,15 @@ def parse_lines(
     Output: file_name, arrived_at, line_no, [line], the schema's fields and
     ``malformed``; a malformed line has all fields NULL.
     """
-    accepted = accepted_data_lines(lines, tuple(f.name for f in schema.fields), skew)
+    accepted = accepted_data_lines(lines, tuple(f.name for f in schema.fields))
     keep = ["file_name", "arrived_at", "line_no"] + (["line"] if keep_line else [])
     return with_parsed_fields(accepted, strip_cr(F.col("line")), schema, keep)
 
 
-def malformed_lines(lines: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW) -> DataFrame:
+def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of accepted uploads that fail the declared schema, with the
     raw line as stored and the quarantine reason."""
-    parsed = parse_lines(lines, skew=skew, keep_line=True)
+    parsed = parse_lines(lines, keep_line=True)
     return parsed.where(F.col("malformed")).select(
         "file_name", "arrived_at", "line_no", "line",
         F.lit("malformed row").alias("quarantine_reason"),

@@ -2,21 +2,24 @@
 
 Every micro-batch holds the lines of newly landed uploads. For each batch:
 
-1. Uploads whose file name an earlier batch already processed are ignored,
-   even with new content; within the batch the earliest upload of a name wins.
-2. The remaining uploads are header-checked and parsed under the declared
-   schema; lines are classified ('malformed row', then the sales rules).
+1. Of each file name, the earliest upload is processed and entered in a ledger
+   with its header verdict; a later upload under that name is ignored. An upload
+   may land in several files: later lines of a known upload are accepted, and
+   lines that land before their header are held until it does.
+2. Lines of accepted uploads are parsed under the declared schema and classified
+   ('malformed row', then the sales rules).
 3. Valid lines are enriched with the customers current at processing time
    (the dimension is reread for every batch).
-4. Trusted rows, quarantined rows, the processed names and per-upload metrics
-   are written under the batch id. A replayed batch overwrites its own
-   folders, so nothing is written twice; the stream's checkpoint makes a
-   restart resume after the last committed batch.
+4. Trusted rows, quarantined rows, held lines and new ledger entries are written
+   under the batch id. A replayed batch overwrites its own folders, so nothing
+   is written twice; the stream's checkpoint makes a restart resume after the
+   last committed batch.
 5. A run record for the batch is computed from what was stored: counts, the
    reason map, the rate, and a FAILED status when the stored counts do not
    reconcile, a trusted customer key is NULL, or a trusted sale key repeats
-   within the batch or one stored by an earlier batch. Its run id is derived
-   from the checkpoint and batch id, so a replay rewrites the same record.
+   within the batch. Uniqueness over the whole layer is left to the batch run.
+   The run id is derived from the checkpoint and batch id, so a replay rewrites
+   the same record.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sievekit.functions.csvline import header_matches, strip_cr, with_parsed_fields
 from sievekit.functions.rates import (
     DEFAULT_THRESHOLDS,
     FAILED,
@@ -44,8 +48,9 @@ from sievekit.functions.rates import (
 from sievekit.functions.rules import Rule, landed_sales_rules
 from sievekit.operators import landed
 from sievekit.operators.classify import classify
-from sievekit.operators.enrich import DEFAULT_SKEW, SkewPolicy, enrich
+from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
+from sievekit.plans.quality_run import layer_checks
 from sievekit.schemas import (
     ENRICHED_COLUMNS,
     RUN_RECORD_SCHEMA,
@@ -71,21 +76,15 @@ STORED_SCHEMA = T.StructType(
     ]
 )
 
-FILE_METRICS_SCHEMA = T.StructType(
+# One row for each file name: the upload of it that is processed.
+UPLOAD_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
         T.StructField("arrived_at", T.TimestampNTZType()),
-        T.StructField("input_rows", T.LongType()),
-        T.StructField("trusted_rows", T.LongType()),
-        T.StructField("quarantine_rows", T.LongType()),
-        T.StructField("rejections_by_reason", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("rejection_rate", T.DoubleType()),
-        T.StructField("status", T.StringType()),
+        T.StructField("header_ok", T.BooleanType()),
     ]
 )
 
-NAMES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
-
 
 @dataclass(frozen=True)
 class ArrivalSpec:
@@ -98,104 +97,66 @@ class ArrivalSpec:
     customers: Callable[[], DataFrame]
     rules: tuple[Rule, ...] = field(default_factory=lambda: landed_sales_rules("malformed"))
     thresholds: Thresholds = DEFAULT_THRESHOLDS
-    skew: SkewPolicy | None = DEFAULT_SKEW
     max_files_per_trigger: int | None = 1
-    # How many earlier batches a batch's sale keys are checked against; None
-    # means all of them. The check reads only the key column, and batch
-    # folders are partitions, so a lookback prunes the scan to recent batches;
-    # a whole-layer uniqueness check then belongs to the periodic batch run.
-    uniqueness_lookback: int | None = None
 
     def path(self, part: str) -> str:
         return f"{self.out_root.rstrip('/')}/{part}"
 
 
-def new_uploads(
-    lines: DataFrame, seen_names: DataFrame, skew: SkewPolicy | None = DEFAULT_SKEW
-) -> DataFrame:
-    """Lines of the earliest upload of each name not seen before.
-
-    The chosen uploads (one row per name) reach the lines through the salted
-    enrichment join, so one very large upload is spread over many tasks.
-    """
-    firsts = (
-        lines.groupBy("file_name")
-        .agg(F.min("arrived_at").alias("arrived_at"))
-        .join(seen_names.distinct(), "file_name", "left_anti")
-        .select(landed.upload_id().alias("_upload"), F.lit(True).alias("_first"))
+def known_uploads(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The uploads that ``lines`` opens: for each name not in ``seen``, the
+    earliest upload, once its header line has landed."""
+    earliest = (
+        lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).join(seen, "file_name", "left_anti")
     )
-    marked = enrich(
-        lines.withColumn("_upload", landed.upload_id()), firsts, key="_upload",
-        columns=("_first",), prefix="", skew=skew,
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_name", "arrived_at").agg(
+        F.max(header_matches(F.col("line"), SALES_FILE_COLUMNS)).alias("header_ok")
     )
-    return marked.where(F.col("_first")).drop("_upload", "_first")
+    return headers.join(earliest, ["file_name", "arrived_at"]).select("file_name", "arrived_at", "header_ok")
 
 
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
     """Handle one micro-batch of landed lines (steps 1-5 of the module doc)."""
     started = time.monotonic()
-    seen = read_batches(spark, spec.path("names"), NAMES_SCHEMA, before=batch_id).select("file_name")
-    fresh = new_uploads(lines, seen, spec.skew).persist(StorageLevel.MEMORY_AND_DISK)
+    held = read_batches(spark, spec.path("held"), LANDED_LINE_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+    lines = lines.unionByName(held.drop("batch_id"))
+    seen = read_batches(spark, spec.path("uploads"), UPLOAD_SCHEMA, before=batch_id).drop("batch_id")
+    write_batch(known_uploads(lines, seen), spec.path("uploads"), batch_id)
+    known = read_batches(spark, spec.path("uploads"), UPLOAD_SCHEMA, before=batch_id + 1)
+    # The join of ``enrich`` spreads one very large upload over many tasks.
+    marked = enrich(lines, known, key="file_name", columns=("arrived_at", "header_ok"), prefix="_first_")
+    marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     classified = None
     try:
-        uploads = landed.header_checks(fresh)
-        parsed = landed.parse_lines(fresh, SALES_FILE_SCHEMA, spec.skew, keep_line=True)
+        waiting = marked.where(F.col("_first_arrived_at").isNull())
+        write_batch(waiting.select(*LANDED_LINE_SCHEMA.names), spec.path("held"), batch_id)
+        data = marked.where(
+            (F.col("_first_arrived_at") == F.col("arrived_at")) & F.col("_first_header_ok") & landed.is_data_line()
+        )
+        parsed = with_parsed_fields(data, strip_cr(F.col("line")), SALES_FILE_SCHEMA, [*LINE_KEYS, "line"])
         classified = classify(parsed, spec.rules).persist(StorageLevel.MEMORY_AND_DISK)
         current = latest_per_key(spec.customers())
-        trusted = enrich(
-            classified.where(F.col(REASON_COLUMN).isNull()), current, skew=spec.skew
-        ).withColumn("layer", F.lit("trusted"))
-        quarantined = classified.where(F.col(REASON_COLUMN).isNotNull()).withColumn(
-            "layer", F.lit("quarantine")
-        )
+        trusted = enrich(classified.where(F.col(REASON_COLUMN).isNull()), current).withColumn("layer", F.lit("trusted"))
+        quarantined = classified.where(F.col(REASON_COLUMN).isNotNull()).withColumn("layer", F.lit("quarantine"))
         for c in ENRICHED_COLUMNS:
             quarantined = quarantined.withColumn(c, F.lit(None).cast("string"))
         stored = [f.name for f in STORED_SCHEMA.fields]
         write_batch(trusted.select(*stored), spec.path("trusted"), batch_id)
         write_batch(quarantined.select(*stored), spec.path("quarantine"), batch_id)
-        write_batch(upload_metrics(uploads, classified, spec.thresholds), spec.path("file_metrics"),
-                    batch_id)
-        write_batch(uploads.select("file_name").distinct(), spec.path("names"), batch_id)
-        write_batch(batch_record(spark, spec, batch_id, started), spec.path("runs"), batch_id)
+        write_batch(batch_record(spark, spec, batch_id, classified.count(), started), spec.path("runs"), batch_id)
     finally:
         if classified is not None:
             classified.unpersist()
-        fresh.unpersist()
+        marked.unpersist()
 
 
-def batch_record(spark: SparkSession, spec: ArrivalSpec, batch_id: int, started: float) -> DataFrame:
-    """The run record of one stored batch (one row, run-record schema)."""
+def batch_record(spark: SparkSession, spec: ArrivalSpec, batch_id: int, n_in: int, started: float) -> DataFrame:
+    """The run record of one stored batch of ``n_in`` data lines (one row, run-record schema)."""
     trusted = spark.read.schema(STORED_SCHEMA).parquet(batch_path(spec.path("trusted"), batch_id))
     quarantined = spark.read.schema(STORED_SCHEMA).parquet(batch_path(spec.path("quarantine"), batch_id))
-    per_key = trusted.groupBy("sale_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("customer_id").isNull()).alias("_null")
-    )
-    t = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("trusted_rows"),
-        F.coalesce(F.sum("_null"), F.lit(0)).cast("bigint").alias("null_keys"),
-        F.count_if(F.col("_n") > 1).alias("repeated_keys"),
-    ).first()
-    earlier = read_batches(spark, spec.path("trusted"), STORED_SCHEMA, before=batch_id)
-    if spec.uniqueness_lookback is not None:
-        earlier = earlier.where(F.col("batch_id") >= F.lit(batch_id - spec.uniqueness_lookback))
-    resent = (
-        trusted.select("sale_id").distinct()
-        .join(earlier.select("sale_id").distinct(), "sale_id", "left_semi")
-        .count()
-    )
-    reasons = {
-        r[REASON_COLUMN]: r["rows"]
-        for r in quarantined.groupBy(REASON_COLUMN).agg(F.count(F.lit(1)).alias("rows")).collect()
-    }
-    n_q = int(sum(reasons.values()))
-    n_t = int(t["trusted_rows"])
-    n_in = int(
-        spark.read.schema(FILE_METRICS_SCHEMA)
-        .parquet(batch_path(spec.path("file_metrics"), batch_id))
-        .agg(F.coalesce(F.sum("input_rows"), F.lit(0)))
-        .first()[0]
-    )
-    failed = n_in != n_t + n_q or t["null_keys"] > 0 or t["repeated_keys"] > 0 or resent > 0
+    t, reasons = layer_checks(trusted, quarantined, "sale_id", "customer_id")
+    n_q, n_t = int(sum(reasons.values())), int(t["trusted_rows"])
+    failed = n_in != n_t + n_q or t["null_keys"] > 0 or t["repeated_keys"] > 0
     run_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{spec.checkpoint}#{batch_id}"))
     one = spark.createDataFrame(
         [(run_id, dt.datetime.now(dt.timezone.utc), n_in, n_t, n_q, reasons,
@@ -275,9 +236,16 @@ def stored_lines(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
 
 
 def file_metrics(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
-    """Per-upload metrics of every processed upload."""
-    cols = [f.name for f in FILE_METRICS_SCHEMA.fields]
-    return read_batches(spark, spec.path("file_metrics"), FILE_METRICS_SCHEMA).select(*cols)
+    """Metrics of every processed upload, from all of its stored lines."""
+    uploads = read_batches(spark, spec.path("uploads"), UPLOAD_SCHEMA)
+    return upload_metrics(uploads, stored_lines(spark, spec), spec.thresholds)
+
+
+def held_lines(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
+    """Lines still waiting for the header of their upload."""
+    held = read_batches(spark, spec.path("held"), LANDED_LINE_SCHEMA)
+    last = read_batches(spark, spec.path("runs"), RUN_RECORD_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return held.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def arrival_result(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
