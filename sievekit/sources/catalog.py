@@ -1,9 +1,9 @@
 """Expose a stored layer to SQL under a table name.
 
 The table is external: it points at the layer folder and its schema is
-discovered from the Parquet files. After the folder is overwritten, or the
-table is pointed at a newly published folder, the table is refreshed so that
-queries see the new files.
+discovered from the Parquet files each time it is registered, so new columns and
+partitions appear. Registering anew replaces the catalog entry alone; the files
+of an external table stay.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ def register_table(
     location = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-    else:
-        spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+    if any(column.isPartition for column in spark.catalog.listColumns(f"{database}.{table}")):
+        spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
     return f"{database}.{table}"
 

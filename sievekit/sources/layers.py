@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of a partition together, large ones split by size,
+    so that a partition gets few files."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_layer(
     df: DataFrame, path: str, partition_by: Sequence[str] | None = None, replace: bool = False
 ) -> None:
@@ -23,6 +29,8 @@ def write_layer(
     The folder must be new unless ``replace`` is set, in which case what it
     held is replaced; nothing is removed without that explicit choice.
     """
+    if partition_by:
+        df = _gathered(df, partition_by)
     writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,7 +91,8 @@ def replace_partitions(
     data by design: call it on a layer the caller owns and means to update.
     """
     (
-        df.write.mode("overwrite")
+        _gathered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
