@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sievekit.jobs.inputs import SalesInputs
 from sievekit.operators import approx
+from sievekit.operators.enrich import enrich
 
 
 def approx_distinct_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,4 +22,6 @@ def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per customer state."""
-    return approx.distinct_by(SalesInputs(spark, folder).trusted, "customer_state")
+    inputs = SalesInputs(spark, folder)
+    sales = inputs.valid.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return approx.distinct_by(enrich(sales, inputs.current_customers, columns=("state",)), "customer_state")

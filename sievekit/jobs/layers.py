@@ -211,7 +211,7 @@ def backfill_sale_dates(
     layers.write_layer(inputs.trusted, path, partition_by=["sale_date"])
 
     in_range = inputs.sales.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
-    rebuilt = enrich(valid(in_range), inputs.current_customers, hot_keys=inputs.hot_customer_keys)
+    rebuilt = enrich(valid(in_range), inputs.current_customers)
     layers.replace_partition_range(rebuilt, path, "sale_date", first, last, inputs.trusted.schema)
     return layers.read_layer(spark, path, inputs.trusted.schema).select(*inputs.trusted.columns)
 

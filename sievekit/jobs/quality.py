@@ -137,18 +137,20 @@ def trusted_sales(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales whose customer key the customer table does not know."""
     inputs = SalesInputs(spark, folder)
-    return unmatched(inputs.valid, inputs.customers, hot_keys=inputs.hot_customer_keys)
+    return unmatched(inputs.valid, inputs.customers)
 
 
 def unknown_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Customer keys on valid sales that the customer table lacks, with their
     sales count, revenue and first and last sale date, for backfilling."""
-    return orphan_sales(spark, folder).groupBy("customer_id").agg(
+    inputs = SalesInputs(spark, folder)
+    summed = inputs.valid.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.sum("total_amount").cast("decimal(38,2)").alias("revenue"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
     )
+    return unmatched(summed, inputs.customers)
 
 
 def customer_version_ties(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ All are single grouped aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sievekit.jobs.inputs import SalesInputs
@@ -99,8 +99,18 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Trusted sales per customer state: count and revenue (orphans form NULL)."""
-    return revenue_by(SalesInputs(spark, folder).trusted, "customer_state", quantity=None, average=False)
+    """Trusted sales per customer state: count and revenue (orphans form NULL).
+
+    Sales are summed per customer first, so one row per customer is joined.
+    """
+    inputs = SalesInputs(spark, folder)
+    summed = inputs.valid.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    )
+    by_state = enrich(summed, inputs.current_customers, columns=("state",)).groupBy("customer_state").agg(
+        F.sum("n").alias("sales_count"), F.round(F.sum("amount"), 2).cast("decimal(38,2)").alias("revenue")
+    )
+    return by_state.orderBy(F.col("revenue").desc_nulls_last())
 
 
 def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,21 +147,28 @@ def trusted_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of the trusted sales in one row."""
     inputs = SalesInputs(spark, folder)
     known = inputs.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    marked = enrich(
-        inputs.valid, known, columns=(), prefix="", hot_keys=inputs.hot_customer_keys,
-        extra={"_known": F.lit(True)},
+    summed = inputs.valid.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_amount").alias("amount"),
+        F.count_if(F.col("total_amount").isNull()).alias("no_total"),
+        F.count_if(F.col("status") == F.lit("cancelled")).alias("cancelled"),
     )
+    marked = enrich(summed, known, columns=(), prefix="", extra={"_known": F.lit(True)})
+
+    def rows(counts: Column) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0))
+
     return marked.agg(
-        F.count(F.lit(1)).alias("trusted_rows"),
-        F.sum("total_amount").cast("decimal(38,2)").alias("revenue"),
-        F.count_if(F.col("total_amount").isNull()).alias("null_total_rows"),
-        F.count_if(F.col("_known").isNull()).alias("orphan_rows"),
-        F.count_if(F.col("status") == F.lit("cancelled")).alias("cancelled_rows"),
+        rows(F.col("n")).alias("trusted_rows"),
+        F.sum("amount").cast("decimal(38,2)").alias("revenue"),
+        rows(F.col("no_total")).alias("null_total_rows"),
+        rows(F.when(F.col("_known").isNull(), F.col("n"))).alias("orphan_rows"),
+        rows(F.col("cancelled")).alias("cancelled_rows"),
     )
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers with the highest trusted revenue, with their current name."""
     inputs = SalesInputs(spark, folder)
-    return top_customers(inputs.valid, inputs.current_customers, n=10)
+    return top_customers(inputs.valid, inputs.customers, n=10)
 

@@ -45,8 +45,11 @@ def quantiles_by(
 def distinct_by(
     df: DataFrame, dimension: str, key: str = "customer_id", rsd: float = DISTINCT_RSD
 ) -> DataFrame:
-    """Per group: sales_count (exact) and approx_customers (distinct ``key``)."""
+    """Per group: sales_count (exact) and approx_customers (distinct ``key``).
+
+    ``df`` holds sales counted per key, the count in ``n``.
+    """
     return df.groupBy(dimension).agg(
-        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("n").alias("sales_count"),
         F.approx_count_distinct(key, rsd).cast("double").alias("approx_customers"),
     )

@@ -135,7 +135,7 @@ def stored_layer_checks(
 ) -> DataFrame:
     """All checks of a run over stored layers, each input read once.
 
-    * the classified source: input rows, valid rows, quarantined rows;
+    * the classified source: input rows and valid rows;
     * the stored trusted layer: rows, NULL keys and repeated keys, from one
       aggregation by ``unique_key`` (partial per task, so re-sent keys do not
       pile up on one reducer);
@@ -147,7 +147,6 @@ def stored_layer_checks(
     src = source_classified.agg(
         F.count(F.lit(1)).alias("s"),
         F.count_if(F.col(reason_col).isNull()).alias("v"),
-        F.count_if(F.col(reason_col).isNotNull()).alias("sq"),
     )
     per_key = trusted.groupBy(unique_key).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(key).isNull()).alias("_null")
@@ -158,7 +157,7 @@ def stored_layer_checks(
         F.count_if(F.col("_n") > 1).alias("repeated"),
     )
     qu = quarantined.agg(F.count(F.lit(1)).alias("q"))
-    rate = rejection_rate("sq", "s")
+    rate = rejection_rate("q", "s")
     severity = rate_severity(rate, limits)
     rows = [
         F.struct(*_check_row("reconciliation", F.col("t") + F.col("q"), F.col("s"), ERROR,

@@ -20,6 +20,7 @@ from sievekit.functions.rules import (
     reason_column,
     sales_rules,
 )
+from sievekit.operators.latest import latest_per_key
 
 MONEY = "decimal(38,2)"
 
@@ -28,6 +29,13 @@ def _money(c: Column) -> Column:
     return c.cast(MONEY)
 
 
+def average_cents(total: Column, n: Column) -> Column:
+    """``total / n`` rounded half-up to cents once; Spark's own average of
+    decimals is rounded before it can be rounded to cents."""
+    whole = F.call_function("div", F.abs(total) * 200 + n, 2 * n)
+    return _money(F.when(total < 0, -whole).otherwise(whole).cast("decimal(38,0)") / 100)
+
+
 def revenue_by(
     df: DataFrame,
     dimension: str,
@@ -47,7 +55,7 @@ def revenue_by(
         aggs.append(F.sum(quantity).cast("bigint").alias("units"))
     aggs.append(_money(F.round(total, 2) if rounded else total).alias("revenue"))
     if average:
-        aggs.append(_money(F.round(F.avg(amount), 2)).alias("avg_ticket"))
+        aggs.append(average_cents(total, F.count(amount)).alias("avg_ticket"))
     out = df.groupBy(dimension).agg(*aggs)
     if ordered:
         out = out.orderBy(F.col("revenue").desc_nulls_last())
@@ -121,14 +129,14 @@ def touched_since(
 
 def top_customers(
     trusted: DataFrame,
-    current: DataFrame,
+    versions: DataFrame,
     n: int = 10,
     key: str = "customer_id",
     amount: str = "total_amount",
     name: str = "name",
 ) -> DataFrame:
     """The ``n`` customers with the highest revenue (ties to the smaller key),
-    ranked 1..n, with sales_count and the current name.
+    ranked 1..n, with sales_count and the name in the newest of their ``versions``.
 
     The ranking is a global top-n: Spark keeps n rows per task and merges them,
     and only those n rows meet the customer table.
@@ -140,10 +148,11 @@ def top_customers(
         .where(F.col("revenue").isNotNull())
     )
     best = per_customer.orderBy(F.col("revenue").desc(), F.col(key).asc()).limit(n)
-    names = current.where(F.col(key).isNotNull()).select(key, F.col(name).alias("customer_name"))
-    # ``best`` holds at most n rows, so broadcasting it is bounded; the
-    # customer table is streamed past it instead of being shuffled.
-    ranked = names.join(F.broadcast(best), on=key, how="right").withColumn(
+    # ``best`` holds at most n rows, so broadcasting it is bounded. Only the
+    # versions of those customers are deduplicated and shuffled.
+    few = latest_per_key(versions.join(F.broadcast(best.select(key)), key, "left_semi"), [key])
+    names = few.select(key, F.col(name).alias("customer_name"))
+    ranked = best.join(names, on=key, how="left").withColumn(
         "rank",
         F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col(key).asc())).cast("int"),
     )

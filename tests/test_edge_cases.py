@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from sievekit.functions.rules import below_zero, sales_rules
 from sievekit.operators import checks
 from sievekit.operators.classify import classify, quarantine, split, valid
-from sievekit.operators.enrich import SkewPolicy, enrich, find_hot_keys
+from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.operators.metrics import reason_map, run_metrics
-from sievekit.operators.reports import revenue_by
+from sievekit.operators.reports import average_cents, revenue_by
 from tests.rows import DAY, customer, customers_df, sale, sales_df
 
 
@@ -95,32 +96,17 @@ def test_deduplication_is_idempotent(spark):
 def test_unknown_customer_stays_trusted_with_null_attributes(spark):
     sales = sales_df(spark, [sale(1, 7), sale(2, 99)])
     dim = customers_df(spark, [customer(7, state="RJ")])
-    out = {r.sale_id: r for r in enrich(valid(sales), latest_per_key(dim), skew=None).collect()}
+    out = {r.sale_id: r for r in enrich(valid(sales), latest_per_key(dim)).collect()}
     assert out[2].customer_name is None and out[2].customer_state is None
     states = {r.customer_state: r.sales_count for r in
-              revenue_by(enrich(valid(sales), dim, skew=None), "customer_state").collect()}
+              revenue_by(enrich(valid(sales), dim), "customer_state").collect()}
     assert states == {"RJ": 1, None: 1}
 
 
-def test_salted_join_equals_plain_join(spark):
-    rows = [sale(i, 7 if i % 3 else 8 + i % 5) for i in range(400)] + [sale(i, 7) for i in range(50)]
-    sales = sales_df(spark, rows)
-    dim = latest_per_key(customers_df(spark, [customer(k, f"N{k}") for k in range(7, 14)]))
-    policy = SkewPolicy(share=0.2, sample_fraction=1.0, min_hits=1, buckets=5)
-    hot = find_hot_keys(sales, "customer_id", policy)
-    assert list(hot) == [7] and 2 <= hot[7] <= 5
-    salted = enrich(sales, dim, skew=policy)
-    plain = enrich(sales, dim, skew=None)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    assert salted.columns == plain.columns
-    listed = enrich(sales, dim, skew=policy, hot_keys=[7, 8])
-    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, plain.collect()))
-
-
 def test_join_to_undeduplicated_dimension_is_caught(spark):
     sales = sales_df(spark, [sale(1, 7), sale(2, 8)])
     dim = customers_df(spark, [customer(7, "A"), customer(7, "B", updated_at=dt.date(2026, 9, 1))])
-    fanned = enrich(valid(sales), dim, skew=None)
+    fanned = enrich(valid(sales), dim)
     fan = checks.join_fanout(valid(sales), fanned).first()
     assert fan.severity == "warning" and not fan.passed and fan.observed == 3
     rec = checks.reconciliation(sales, fanned, quarantine(sales)).first()
@@ -218,3 +204,12 @@ def test_merge_on_read_ignores_an_uncommitted_compaction(spark):
     table.compact(1)
     assert [r.name for r in table.read().collect()] == ["B"]
     assert table.base.latest_version() == 1
+
+
+def test_average_is_rounded_once(spark):
+    amounts = [Decimal("0.01")] * 499_999 + [Decimal("0.00")] * 500_001
+    df = spark.createDataFrame([(sum(amounts), len(amounts))], "total decimal(28,2), n bigint")
+    assert df.select(average_cents(F.col("total"), F.col("n"))).first()[0] == Decimal("0.00")
+    halves = spark.createDataFrame([(Decimal("0.01"), 2), (Decimal("-0.01"), 2), (None, 0)], "total decimal(28,2), n bigint")
+    got = [r[0] for r in halves.select(average_cents(F.col("total"), F.col("n"))).collect()]
+    assert got == [Decimal("0.01"), Decimal("-0.01"), None]

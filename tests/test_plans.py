@@ -70,3 +70,14 @@ def test_trusted_sales_scans_each_table_once(spark, sf_small):
 def test_line_parser_splits_each_line_once(spark, sf_small):
     text = plan(files.parse_sale_files(spark, sf_small))
     assert text.count("from_csv(") <= 2  # once in the physical plan, once in its detail
+
+
+def test_header_verdicts_read_first_lines_only(spark, sf_small):
+    text = plan(files.parse_sale_files(spark, sf_small))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(line_no,1\)", text)
+
+
+def test_state_report_joins_one_row_per_customer(spark, sf_small):
+    text = plan(reports.revenue_by_state(spark, sf_small), mode="simple")
+    join = text.index("Join")
+    assert re.search(r"HashAggregate\(keys=\[customer_id#\d+L\]", text[join:])

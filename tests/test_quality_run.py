@@ -159,11 +159,9 @@ def test_date_partitioned_run_reads_back_and_reconciles(spark):
     assert all(c["passed"] for c in result.checks)
 
 
-def test_collapsing_exact_resends_lets_the_run_pass(spark):
+def test_exact_resends_stay_in_the_input_and_fail_the_run(spark):
     sales, custs = sample(spark)
     resent = sales.unionByName(sales.where(F.col("sale_id").isin(1001, 1002)))
-    with pytest.raises(RunFailed):
-        run_quality(spark, resent, custs, spec_for(spark))
-    result = run_quality(spark, resent, custs, spec_for(spark, collapse_exact_repeats=True))
+    result = run_quality(spark, resent, custs, spec_for(spark), raise_on_failure=False)
     r = result.record
-    assert (r["input_rows"], r["trusted_rows"], r["status"]) == (41, 33, "WARNING")
+    assert (r["input_rows"], r["trusted_rows"] + r["quarantine_rows"], r["status"]) == (43, 43, "FAILED")
