@@ -16,9 +16,7 @@ from sievekit.sources.tables import read_table
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognizable language: null, or without a letter."""
-    model = language.train(docs)
-    found = language.with_language(docs.withColumn("text_", F.col("text")), model, "text_")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return language.recognized(docs, language.train(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +26,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that give away a benchmark item."""
-    found = decontaminate.with_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    return decontaminate.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
