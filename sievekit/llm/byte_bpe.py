@@ -50,7 +50,7 @@ class Codec:
     """Encodes and decodes whole texts with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoder = ChunkEncoder(tokenizer_from(ranks), folds=False)
+        self.encoder = ChunkEncoder(tokenizer_from(ranks), folds=False, limit=300_000)
         self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
@@ -86,13 +86,16 @@ def _shared(df: DataFrame, rank_file: str) -> str:
     return rank_file.rstrip("/").rsplit("/", 1)[-1]
 
 
+DECODED = T.StructField("decoded", T.StringType())
 IDS = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in ("ids", "starts", "ends")]
 
 
-def with_ids(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+def with_ids(docs: DataFrame, rank_file: str, text: str = "text", decode: bool = False) -> DataFrame:
     """``docs`` with ``ids`` and the character offsets ``starts`` and ``ends``.
 
-    Null and empty texts have no ids.
+    With ``decode``, also with ``decoded``, the text that the ids give again:
+    one pass instead of ``with_decoded`` on the result. Null and empty texts
+    have no ids and decode to an empty text.
     """
     name = _shared(docs, rank_file)
 
@@ -103,11 +106,12 @@ def with_ids(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
             encoded = [codec.encode(t or "") for t in texts.to_pylist()]
             places = pa.array(np.concatenate([[0], np.cumsum([len(x[0]) for x in encoded])]).astype(np.int32))
             flat = [np.concatenate([x[i] for x in encoded]).astype(np.int32) for i in range(3)]
-            return [pa.ListArray.from_arrays(places, pa.array(values)) for values in flat]
+            made = [pa.ListArray.from_arrays(places, pa.array(values)) for values in flat]
+            return [*made, pa.array([codec.decode(x[0].tolist()) for x in encoded], pa.string())] if decode else made
 
         return work
 
-    return append_columns(docs, text, IDS, compute)
+    return append_columns(docs, text, [*IDS, DECODED] if decode else IDS, compute)
 
 
 def with_decoded(rows: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
@@ -118,7 +122,7 @@ def with_decoded(rows: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame
         codec = _codec(name)
         return lambda lists: [pa.array([codec.decode(x or []) for x in _lists(lists)], pa.string())]
 
-    return append_columns(rows, ids, [T.StructField("decoded", T.StringType())], compute)
+    return append_columns(rows, ids, [DECODED], compute)
 
 
 def _lists(lists: pa.ListArray) -> list[list[int]]:

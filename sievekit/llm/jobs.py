@@ -114,12 +114,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level token ids of every document, and the text they decode to, as digests."""
-    docs, ranks = read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file(RANKS)
-    encoded = byte_bpe.with_ids(docs, ranks).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), byte_bpe.ids_digest().alias("ids_sha256"), "ids"
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return byte_bpe.with_ids(docs, tokenizer_file(RANKS), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        byte_bpe.ids_digest().alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = byte_bpe.with_decoded(encoded, ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:

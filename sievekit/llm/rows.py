@@ -12,6 +12,16 @@ from sievekit.settings import new_work_dir
 
 # Rows handled at once inside a task: bounds what Python holds besides the batch.
 SLICE_ROWS = 256
+# Rows that Spark sends to Python at once. Its default of 10,000 suits short
+# rows; with documents, the buffers on both sides would outgrow an executor.
+SENT_ROWS = 1000
+
+
+def send_few_rows(df: DataFrame) -> None:
+    """Lower the session's Arrow batch size to ``SENT_ROWS`` unless it is smaller already."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= SENT_ROWS:
+        conf.set(key, str(SENT_ROWS))
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
@@ -44,6 +54,7 @@ def append_columns(
             made = work(batch.column(read))
             yield pa.RecordBatch.from_arrays(old + made, names=kept + [f.name for f in fields])
 
+    send_few_rows(df)
     schema = T.StructType([df.schema[name] for name in kept] + fields)
     return df.mapInArrow(run, schema)
 
@@ -58,6 +69,7 @@ def keep_where(df: DataFrame, source: str, compute: Callable[[], Callable[[pa.Ar
         for batch in in_slices(batches):
             yield batch.filter(work(batch.column(read)))
 
+    send_few_rows(df)
     return df.mapInArrow(run, df.schema)
 
 
