@@ -37,8 +37,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level token ids with character offsets; ``intact`` tells that they decode to the text."""
-    ranks = jobs.tokenizer_file(jobs.RANKS)
-    decoded = byte_bpe.with_decoded(byte_bpe.with_ids(docs, ranks), ranks)
+    decoded = byte_bpe.with_ids(docs, jobs.tokenizer_file(jobs.RANKS), decode=True)
     intact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", "ids", "starts", "ends", intact.alias("intact"))
 
