@@ -112,12 +112,12 @@ def findings(docs: DataFrame, text: str = "text", most_docs: int = 20_000, most_
     return secret.limit(most_rows // 2).unionByName(other.limit(most_rows // 2))
 
 
-def train(labelled: DataFrame, recall: float = 0.99) -> SecretModel:
+def train(labelled: DataFrame, recall: float = 0.99, sure: float = 0.9) -> SecretModel:
     """Learn from ``labelled(window, secret)``, a bounded table.
 
-    A fifth is held out. On it, the scores are calibrated (logistic fit) and
-    the threshold set to the highest that still finds the share ``recall`` of
-    the secrets. Half of the secrets are shown without the words before them,
+    A fifth is held out. On it, the scores are calibrated (logistic fit). The
+    threshold is the probability ``sure``, or lower if that takes it to find the
+    share ``recall`` of the secrets. Half of the secrets are shown without the text around them,
     so that a key without a telling name is found too. With fewer than ten
     findings of either label there is no network, and only the rules apply.
     """
@@ -127,7 +127,7 @@ def train(labelled: DataFrame, recall: float = 0.99) -> SecretModel:
         return SecretModel()
     data = np.frombuffer(b"".join(table["window"].to_pylist()), np.uint8).reshape(len(labels), 1, -1).copy()
     bare = (labels == 1) & (np.arange(len(labels)) % 2 == 0)
-    data[bare, :, :BEFORE] = ord(" ")
+    data[bare, :, :BEFORE] = data[bare, :, -AFTER:] = ord(" ")
     held = np.arange(len(labels)) % 5 < 1
     model = SecretModel(ByteConvNet.new(4, 12))
     model.network.fit(data[~held], labels[~held], epochs=max(2, min(20, 40_000 // len(labels))))
@@ -139,7 +139,7 @@ def train(labelled: DataFrame, recall: float = 0.99) -> SecretModel:
         model.shift -= 0.05 * float(error.mean())
     scores = 1 / (1 + np.exp(-(model.scale * logit + model.shift)))
     secret = np.sort(scores[truth == 1])
-    model.threshold = float(secret[int(len(secret) * (1 - recall))])
+    model.threshold = min(sure, float(secret[int(len(secret) * (1 - recall))]))
     return model
 
 
