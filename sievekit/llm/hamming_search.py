@@ -122,7 +122,9 @@ def _packed(rows: DataFrame, groups: int, name: str) -> DataFrame:
             ids.append(batch.column(0).to_numpy())
             vectors.append(batch.column(1).flatten().to_numpy().astype("<f4"))
         if ids:
-            raw = [np.concatenate(ids).astype("<i8").tobytes(), np.concatenate(vectors).tobytes()]
+            keys, rows = np.concatenate(ids).astype("<i8"), np.concatenate(vectors).reshape(sum(map(len, ids)), -1)
+            order = np.lexsort([*rows.T[:1], keys])
+            raw = [keys[order].tobytes(), rows[order].tobytes()]
             yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in raw], names=[f"{name}_ids", f"{name}_vectors"])
 
     return rows.repartition(groups, "id").mapInArrow(pack, f"{name}_ids binary, {name}_vectors binary")
@@ -163,13 +165,15 @@ def search(
     sample = drawn["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     coder = vectors.sparkSession.sparkContext.broadcast(learn(sample, common["longest"] ** 0.5, k))
 
-    blocks = -(-n_asked // BLOCK)
-    packed = _packed(asked, blocks, "query")
+    packed = _packed(asked, -(-n_asked // BLOCK), "query")
     numbered = stored(packed.withColumn("number", F.monotonically_increasing_id()), "queries")
-    shards = _packed(index, -(-common["rows"] // SHARD), "index")
-    # Every block of the stated queries meets every shard.
+    count = -(-common["rows"] // SHARD)
+    shards = _packed(index, count, "index").withColumn("place", F.pmod(F.xxhash64("index_ids"), F.lit(count)))
+    # Every block of the stated queries meets every shard. The place of a shard
+    # is part of the key, so the shards that one block meets go to many tasks.
     numbers = [row["number"] for row in numbered.select("number").collect()]
-    pairs = shards.withColumn("number", F.explode(F.array(*map(F.lit, numbers)))).join(numbered, "number")
+    asked_from = numbered.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>")))
+    pairs = shards.withColumn("number", F.explode(F.array(*map(F.lit, numbers)))).join(asked_from, ["number", "place"])
 
     def find(batches):
         for batch in in_slices(batches, 1):
