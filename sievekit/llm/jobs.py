@@ -94,7 +94,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold(5, "doc_id") == 0, F.lit(False))
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    scored = quality.with_quality(docs, quality.train(docs.join(labels, "doc_id")))
+    labelled = docs.join(F.broadcast(quality.drawn(labels)), "doc_id")
+    scored = quality.with_quality(docs, quality.train(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

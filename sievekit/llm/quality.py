@@ -16,6 +16,8 @@ WIDTH, FILTERS = 5, 12
 CHUNK, STEP = 512, 256
 # Chunks of a document that training looks at, spread evenly over it.
 TRAIN_CHUNKS = 4
+# Labelled rows that training uses.
+MOST_ROWS = 3000
 # Steps scored at once.
 BLOCK = 256
 
@@ -42,27 +44,34 @@ def _example(text: str) -> np.ndarray:
     return np.stack([data[s : s + CHUNK] for s in starts])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", most_rows: int = 3000) -> ByteConvNet:
+def drawn(rows: DataFrame, label: str = "quality", most_rows: int = MOST_ROWS) -> DataFrame:
+    """About ``most_rows`` random rows with the label 0 or 1, at most half of them of each.
+
+    Drawing from a table of labels before it is joined with the texts keeps the
+    texts in place: the few drawn labels can be sent to every executor.
+    """
+    rows = rows.where(F.col(label).isin(0, 1))
+    sizes = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    return rows.sampleBy(label, {k: min(1.0, most_rows / 2 / n) for k, n in sizes.items()}, seed=5)
+
+
+def train(labelled: DataFrame, text: str = "text", label: str = "quality", most_rows: int = MOST_ROWS) -> ByteConvNet:
     """Learn from about ``most_rows`` rows of ``labelled`` with a text and a label 0 or 1.
 
     Both labels get up to half of the rows, drawn at random. Executors cut the
     chunks, so the driver receives a bounded number of bytes. Without rows of
     both labels, the network is untrained and scores carry no meaning.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(
-        F.col("text").isNotNull() & F.col("label").isin(0, 1)
-    )
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(F.col("text").isNotNull())
     model = ByteConvNet.new(WIDTH, FILTERS)
-    if len(sizes) < 2:
-        return model
-    drawn = rows.sampleBy("label", {k: min(1.0, most_rows / 2 / n) for k, n in sizes.items()}, seed=5)
 
     def compute():
         return lambda texts: [pa.array([_example(t).tobytes() for t in texts.to_pylist()], pa.binary())]
 
-    chunks = append_columns(drawn, "text", [T.StructField("chunks", T.BinaryType())], compute)
+    chunks = append_columns(drawn(rows, "label", most_rows), "text", [T.StructField("chunks", T.BinaryType())], compute)
     table = chunks.select("label", "chunks").toArrow().sort_by("chunks")
+    if len(table["label"].unique()) < 2:
+        return model
     raw = np.frombuffer(b"".join(table["chunks"].to_pylist()), np.uint8)
     model.fit(raw.reshape(-1, TRAIN_CHUNKS, CHUNK), table["label"].to_numpy().astype(np.float32), epochs=10)
     return model
