@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sievekit.functions.rules import landed_sales_rules
 from sievekit.jobs.layers import DATABASE
 from sievekit.operators import landed
-from sievekit.plans.quality_run import RunSpec, run_quality
+from sievekit.plans.file_run import run_lines
 from sievekit.settings import new_work_dir
-from sievekit.sources import layers, runlog, tables
-
-log = logging.getLogger(__name__)
+from sievekit.sources import runlog, tables
 
 REPLAYED_UPLOADS_SQL = """
 SELECT file_name, count(*) AS uploads, min(arrived_at) AS first_arrived_at,
@@ -63,22 +57,9 @@ def quality_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
     as Parquet beside the run; malformed lines are quarantined whole with their
     raw text; the rest follows the batch run. Returns the logged record.
     """
-    started = time.monotonic()
     root = new_work_dir(spark, "quality_run_from_files")
-    lines = tables.landed_lines(spark, folder)
-    verdicts = landed.header_checks(lines)
-    verdicts.where(~F.col("header_ok")).write.parquet(f"{root}/rejected_uploads")
-    rejected = spark.read.parquet(f"{root}/rejected_uploads").count()
-    if rejected:
-        log.warning("%d uploads rejected for a mismatched header; see %s/rejected_uploads",
-                    rejected, root)
-
-    parsed = layers.stage(landed.parse_lines(lines, keep_line=True), f"{root}/parsed")
-    spec = RunSpec(
-        output_root=f"{root}/layers", log_dir=f"{root}/log", database=DATABASE,
-        table="trusted_sales_from_files", rules=landed_sales_rules("malformed"),
-        trusted_drop=("line", "malformed"),
+    result = run_lines(
+        spark, tables.landed_lines(spark, folder), tables.customer_versions(spark, folder), root,
+        DATABASE, "trusted_sales_from_files", raise_on_failure=False,
     )
-    result = run_quality(spark, parsed, tables.customer_versions(spark, folder), spec,
-                         raise_on_failure=False, started=started)
-    return runlog.read_runs(spark, spec.log_dir).where(F.col("run_id") == result.record["run_id"])
+    return runlog.read_runs(spark, f"{root}/log").where(F.col("run_id") == result.record["run_id"])

@@ -54,6 +54,15 @@ SELECT log_file, count(*) AS runs, min(run_at) AS first_run_at, max(run_at) AS l
 FROM {_RUNS} GROUP BY log_file HAVING count(*) >= 2
 """
 
+RUN_REGRESSIONS_SQL = f"""
+SELECT run_id, run_at, lag(run_id) OVER w AS previous_run_id,
+       rejection_rate - lag(rejection_rate) OVER w AS rate_change,
+       duration_seconds - lag(duration_seconds) OVER w AS duration_change,
+       rejection_rate > lag(rejection_rate) OVER w AS quality_worse,
+       duration_seconds > lag(duration_seconds) OVER w AS slower
+FROM {_RUNS} WINDOW w AS (ORDER BY run_at, run_id)
+"""
+
 RUN_LOG_JSON_ROUNDTRIP_SQL = "SELECT * FROM job_runs"
 
 
@@ -86,6 +95,11 @@ def daily_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_summary(_history(spark, folder))
 
 
+def run_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run against the one before: worse rejection rate, longer duration."""
+    return ops.against_previous(_history(spark, folder))
+
+
 def log_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Log names that distinct runs in the same second would share."""
     return ops.name_collisions(_history(spark, folder))

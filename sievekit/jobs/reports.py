@@ -98,6 +98,20 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return revenue_by(SalesInputs(spark, folder).trusted_facts, "category")
 
 
+NORMALIZED_REVENUE_BY_CATEGORY_SQL = f"""
+SELECT lower(trim(category)) AS category, count(*) AS sales_count, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(round(sum(total_amount), 2) AS DECIMAL(38,2)) AS revenue,
+       CAST(round(avg(total_amount), 2) AS DECIMAL(38,2)) AS avg_ticket
+FROM ({VALID_SALES_SQL}) AS t GROUP BY lower(trim(category)) ORDER BY revenue DESC NULLS LAST
+"""
+
+
+def normalized_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by category, with labels that differ only in case or outer blanks merged."""
+    facts = SalesInputs(spark, folder).trusted_facts
+    return revenue_by(facts.withColumn("category", F.lower(F.trim("category"))), "category")
+
+
 def revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Trusted sales per customer state: count and revenue (orphans form NULL).
 

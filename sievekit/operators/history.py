@@ -7,7 +7,7 @@ Records that repeat a run_id are copies of one run and collapse to one row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sievekit.functions.rates import (
@@ -113,3 +113,29 @@ def statuses(history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> Dat
     return distinct_runs(history).select(
         "run_id", rate.alias("rate"), run_status(rate, limits).alias("status")
     )
+
+
+def against_previous(history: DataFrame) -> DataFrame:
+    """Each run beside the run just before it (by run_at, then run_id): how its
+    rejection rate and duration changed, and whether either got worse. The
+    first run has NULLs.
+
+    Runs are compared within a day; the first of a day takes the last of the
+    day before, so only one row per day is ever ordered as a whole.
+    """
+    values = F.struct("run_at", "run_id", "rejection_rate", "duration_seconds")
+    runs = distinct_runs(history).select("run_id", "run_at", F.to_date("run_at").alias("day"), values.alias("own"))
+    last = runs.groupBy("day").agg(F.max("own").alias("last"))
+    earlier = last.select(F.col("day").alias("to_day"), F.lag("last").over(Window.orderBy("day")).alias("earlier"))
+    within = Window.partitionBy("day").orderBy("run_at", "run_id")
+    paired = runs.withColumn("same_day", F.lag("own").over(within)).join(earlier, F.col("day").eqNullSafe(F.col("to_day")))
+    before = F.coalesce("same_day", "earlier")
+    rate, duration = F.col("own.rejection_rate"), F.col("own.duration_seconds")
+    return paired.select(
+        "run_id", "run_at",
+        before["run_id"].alias("previous_run_id"),
+        (rate - before["rejection_rate"]).alias("rate_change"),
+        (duration - before["duration_seconds"]).alias("duration_change"),
+        (rate > before["rejection_rate"]).alias("quality_worse"),
+        (duration > before["duration_seconds"]).alias("slower"),
+    )

@@ -41,9 +41,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, multiline: bool = False) -> DataFrame:
     """Read headed CSV files under ``schema``; fail on a mismatched header or an
-    unparsable value rather than guess.
+    unparsable value rather than guess. ``multiline`` accepts quoted text with
+    line breaks; each file is then read by one task.
 
     With ``schema=None`` the column types are inferred from the files (an extra
     pass over them), as an exploratory reader: one malformed number then turns
@@ -52,12 +53,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None) -> Dat
     if schema is None:
         return (
             spark.read.options(**CSV_OPTIONS)
+            .option("multiLine", multiline)
             .option("inferSchema", "true")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
             .csv(path)
         )
     raw = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", multiline)
         .option("emptyValue", _EMPTY_MARK)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")

@@ -3,10 +3,13 @@ the same Parquet tables."""
 
 import pytest
 
-from sievekit.jobs import checks, history, layers, profile, reports
+from sievekit.jobs import checks, history, layers, profile, repairs, reports
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (reports.normalized_revenue_by_category, reports.NORMALIZED_REVENUE_BY_CATEGORY_SQL),
+    (history.run_regressions, history.RUN_REGRESSIONS_SQL),
+    (repairs.quarantine_reprocess, repairs.QUARANTINE_REPROCESS_SQL),
     (reports.revenue_by_category, reports.REVENUE_BY_CATEGORY_SQL),
     (reports.revenue_by_state, reports.REVENUE_BY_STATE_SQL),
     (reports.revenue_by_payment, reports.REVENUE_BY_PAYMENT_SQL),
