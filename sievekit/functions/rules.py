@@ -8,7 +8,7 @@ not reject: only a true condition does.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -42,6 +42,41 @@ def is_true(column: str, reason: str) -> Rule:
     return Rule(reason, lambda: F.col(column))
 
 
+@dataclass(frozen=True)
+class RepeatRule(Rule):
+    """Reject repeats: of the rows that pass the earlier rules and share ``key``,
+    all but the one with the greatest ``newest``. Rows without a key pass.
+
+    One row cannot tell, so ``operators.repeats`` flags the rows first.
+    """
+
+    key: str = ""
+    newest: str = ""
+
+
+def repeated(key: str, newest: str, reason: str | None = None) -> RepeatRule:
+    """Reject all but the ``newest`` row of each ``key``."""
+    return RepeatRule(reason or f"repeated {key}", lambda: F.col(repeat_flag(key)), key, newest)
+
+
+def repeat_flag(key: str) -> str:
+    """The column that tells whether a row repeats ``key``."""
+    return f"__sievekit_repeats_{key}"
+
+
+def configured(settings: Sequence[Mapping[str, str]]) -> tuple[Rule, ...]:
+    """Rules from plain settings, in order. Each has a ``reason`` and either
+    ``when``, a SQL condition for rows to reject, or ``repeats`` and ``keep``: the
+    key that may not repeat and the column whose greatest value stays."""
+
+    def rule(entry: Mapping[str, str]) -> Rule:
+        if "repeats" in entry:
+            return repeated(entry["repeats"], entry["keep"], entry["reason"])
+        return Rule(entry["reason"], lambda: F.expr(entry["when"]))
+
+    return tuple(rule(entry) for entry in settings)
+
+
 # The sales preset: a missing customer key first, then a negative total.
 NULL_CUSTOMER_REASON = "customer_id null"
 NEGATIVE_TOTAL_REASON = "negative total_amount"
@@ -104,6 +139,10 @@ __all__ = [
     "is_null",
     "below_zero",
     "is_true",
+    "RepeatRule",
+    "repeated",
+    "repeat_flag",
+    "configured",
     "sales_rules",
     "landed_sales_rules",
     "reason_column",

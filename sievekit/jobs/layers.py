@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sievekit.functions.rules import configured
 from sievekit.jobs.inputs import SalesInputs
-from sievekit.jobs.quality import CLASSIFIED_SALES_SQL, TRUSTED_SALES_SQL
+from sievekit.jobs.quality import CLASSIFIED_SALES_SQL, CURRENT_CUSTOMERS_SQL, TRUSTED_SALES_SQL
 from sievekit.operators import checks
 from sievekit.operators.classify import valid
 from sievekit.operators.enrich import enrich
 from sievekit.operators.reports import revenue_by
 from sievekit.plans.quality_run import RunSpec, run_quality
-from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN, SALES_COLUMNS
+from sievekit.schemas import CUSTOMER_ATTRIBUTES, ENRICHED_COLUMNS, REASON_COLUMN, SALES_COLUMNS
 from sievekit.settings import new_work_dir
 from sievekit.sources import catalog, layers, runlog
 
@@ -108,6 +110,32 @@ BACKFILL_FROM = dt.date(2025, 6, 1)
 BACKFILL_TO = dt.date(2025, 6, 30)
 
 
+# Rules under which each sale is trusted once.
+SINGLE_SALE_RULES = (
+    {"reason": "customer_id null", "when": "customer_id IS NULL"},
+    {"reason": "negative total_amount", "when": "total_amount < 0"},
+    {"reason": "sale_id null", "when": "sale_id IS NULL"},
+    {"reason": "repeated sale_id", "repeats": "sale_id", "keep": "ingested_at"},
+)
+
+# Which of several rows tied on ingested_at is trusted is left open.
+RULE_SET_QUALITY_RUN_SQL = f"""
+WITH judged AS (
+  SELECT *, CASE WHEN customer_id IS NULL THEN 'customer_id null'
+                 WHEN total_amount < 0 THEN 'negative total_amount'
+                 WHEN sale_id IS NULL THEN 'sale_id null' END AS reason
+  FROM shop_sales),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id, reason ORDER BY ingested_at DESC) AS place FROM judged),
+final AS (
+  SELECT *, CASE WHEN reason IS NULL AND place > 1 THEN 'repeated sale_id' ELSE reason END AS quarantine_reason
+  FROM ranked)
+SELECT CASE WHEN quarantine_reason IS NULL THEN 'trusted' ELSE 'quarantine' END AS layer, quarantine_reason,
+       {", ".join("f." + c for c in SALES_COLUMNS)}, {", ".join(f"c.{c} AS customer_{c}" for c in CUSTOMER_ATTRIBUTES)}
+FROM final AS f LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) AS c ON f.customer_id = c.customer_id AND quarantine_reason IS NULL
+"""
+
+
 def _written(
     spark: SparkSession, folder: str, purpose: str, inputs: SalesInputs | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -232,3 +260,22 @@ def quality_batch_run(spark: SparkSession, folder: str) -> DataFrame:
                          started=started)
     return runlog.read_runs(spark, spec.log_dir).where(F.col("run_id") == result.record["run_id"])
 
+
+def rule_set_quality_run(
+    spark: SparkSession, folder: str, rules: Sequence[Mapping[str, str]] = SINGLE_SALE_RULES
+) -> DataFrame:
+    """The batch run under a list of rules given as settings; every sale as stored.
+
+    The default rules quarantine all but the newest row of each sale, so the
+    uniqueness check passes and the trusted table is published.
+    """
+    root = new_work_dir(spark, "rule_set_quality_run")
+    spec = RunSpec(output_root=f"{root}/layers", log_dir=f"{root}/log", database=DATABASE, table=TRUSTED_TABLE,
+                   rules=configured(rules))
+    inputs = SalesInputs(spark, folder)
+    result = run_quality(spark, inputs.sales, inputs.customers, spec, raise_on_failure=False)
+    trusted = spark.read.parquet(result.trusted_path).withColumn("layer", F.lit("trusted"))
+    quarantined = spark.read.parquet(result.quarantine_path).withColumn("layer", F.lit("quarantine"))
+    return trusted.unionByName(quarantined, allowMissingColumns=True).select(
+        "layer", REASON_COLUMN, *SALES_COLUMNS, *ENRICHED_COLUMNS
+    )

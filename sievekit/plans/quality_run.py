@@ -6,8 +6,8 @@ run, log it and publish it.
 
 Order and cost:
 
-* The sales input is scanned twice, once per layer write. The input row count
-  is observed during the quarantine write, before its filter, instead of by a
+* The sales input is scanned twice, once per layer write (rules on repeated keys
+  store a flagged copy of it first). The input row count is observed during the quarantine write, before its filter, instead of by a
   separate count.
 * Checks and metrics are computed from the layers as stored: one grouped
   aggregation of the trusted layer by ``sale_id`` gives its row count, its NULL
@@ -41,10 +41,11 @@ from sievekit.functions.rates import (
     rejection_rate,
     run_status,
 )
-from sievekit.functions.rules import Rule, sales_rules
+from sievekit.functions.rules import RepeatRule, Rule, repeat_flag, sales_rules
 from sievekit.operators.classify import quarantine, valid
 from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
+from sievekit.operators.repeats import with_repeat_flags
 from sievekit.schemas import REASON_COLUMN, RUN_RECORD_SCHEMA
 from sievekit.sources import catalog, layers, runlog
 
@@ -159,9 +160,12 @@ def run_quality(
     try:
         seen = Observation("input")
         observed_sales = sales.observe(seen, F.count(F.lit(1)).alias("input_rows"))
-        quarantined = quarantine(observed_sales, spec.rules)
+        flags = [repeat_flag(rule.key) for rule in spec.rules if isinstance(rule, RepeatRule)]
+        if flags:
+            observed_sales = sales = with_repeat_flags(observed_sales, spec.rules, f"{run_dir}/flagged")
+        quarantined = quarantine(observed_sales, spec.rules).drop(*flags)
         trusted = enrich(
-            valid(sales, spec.rules).drop(*spec.trusted_drop),
+            valid(sales, spec.rules).drop(*spec.trusted_drop, *flags),
             latest_per_key(customers, [spec.key]),
             key=spec.key,
         )
