@@ -53,14 +53,15 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 
 
 def with_parsed_fields(
-    df: DataFrame, line: Column, schema: T.StructType, keep: Sequence[str]
+    df: DataFrame, line: Column, schema: T.StructType, keep: Sequence[str], places: Column | None = None
 ) -> DataFrame:
     """``keep`` columns, the typed fields of ``schema`` parsed from ``line``
     (already free of a trailing CR) and a ``malformed`` flag.
 
     A line is malformed when it does not hold exactly ``len(schema)`` fields or
     when a non-empty field does not convert; its fields are then NULL. An empty
-    field is NULL; nothing is trimmed.
+    field is NULL; nothing is trimmed. ``places`` is for lines in another column
+    order: an array that holds for each field of ``schema`` its index in the line.
 
     The work is staged in separate projections (split once, convert each field
     once, then decide), so the splitter and the conversions each run once per
@@ -71,12 +72,15 @@ def with_parsed_fields(
         + [T.StructField(_CORRUPT, T.StringType())]
     )
     names = [f.name for f in schema.fields]
-    split = df.select(
-        *keep, F.from_csv(line, text_schema.simpleString(), SPLIT_OPTIONS).alias("_split")
-    )
+    order = [] if places is None else [places.alias("_places")]
+    split = df.select(*keep, *order, F.from_csv(line, text_schema.simpleString(), SPLIT_OPTIONS).alias("_split"))
+    fields = [F.col("_split").getField(n) for n in names]
+    if places is not None:
+        split = split.select("*", F.array(*fields).alias("_fields"))
+        fields = [F.get("_fields", F.get("_places", F.lit(i))) for i in range(len(names))]
     raw = split.select(
         *keep,
-        *[F.col("_split").getField(n).alias(f"_raw_{n}") for n in names],
+        *[field.alias(f"_raw_{n}") for field, n in zip(fields, names, strict=True)],
         F.col("_split").getField(_CORRUPT).isNotNull().alias("_bad_count"),
     )
     typed = raw.select(
@@ -105,3 +109,12 @@ def header_matches(line: Column, columns: Sequence[str]) -> Column:
     """True when the line, less a trailing CR and split at commas, names
     ``columns`` in order, ignoring case."""
     return F.lower(strip_cr(line)) == F.lit(",".join(columns).lower())
+
+
+def places_in_header(line: Column, columns: Sequence[str]) -> Column:
+    """For each of ``columns`` its index in the header ``line``, ignoring case;
+    NULL unless the header names each of them exactly once and nothing else."""
+    named = F.split(F.lower(strip_cr(line)), ",")
+    wanted = [c.lower() for c in columns]
+    complete = F.array_sort(named) == F.array(*[F.lit(c) for c in sorted(wanted)])
+    return F.when(complete, F.array(*[F.array_position(named, c).cast("int") - 1 for c in wanted]))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sievekit.jobs.layers import DATABASE
 from sievekit.operators import landed
+from sievekit.plans import recovery
 from sievekit.plans.file_run import run_lines
+from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN, SALES_FILE_COLUMNS
 from sievekit.settings import new_work_dir
 from sievekit.sources import runlog, tables
 
@@ -63,3 +65,15 @@ def quality_run_from_files(spark: SparkSession, folder: str) -> DataFrame:
         DATABASE, "trusted_sales_from_files", raise_on_failure=False,
     )
     return runlog.read_runs(spark, f"{root}/log").where(F.col("run_id") == result.record["run_id"])
+
+
+def reordered_file_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lines of accepted uploads, add those of uploads rejected only for
+    their column order, and return the added ones as stored."""
+    layers = new_work_dir(spark, "reordered_files") + "/layers"
+    lines, customers = tables.landed_lines(spark, folder), tables.customer_versions(spark, folder)
+    recovery.append_lines(landed.judged(landed.parse_lines(lines, keep_line=True), customers), layers)
+    recovery.recover_reordered(spark, lines, customers, layers)
+    return recovery.read_lines(spark, layers).where("recovered").select(
+        *landed.UPLOAD_KEYS, "line_no", "layer", REASON_COLUMN, *SALES_FILE_COLUMNS, *ENRICHED_COLUMNS
+    )

@@ -13,13 +13,18 @@ upload is spread over many tasks instead of landing on one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sievekit.functions.csvline import header_matches, strip_cr, with_parsed_fields
+from sievekit.functions.csvline import header_matches, places_in_header, strip_cr, with_parsed_fields
+from sievekit.functions.rules import Rule, landed_sales_rules
+from sievekit.operators.classify import classify
 from sievekit.operators.enrich import enrich
-from sievekit.schemas import SALES_FILE_COLUMNS, SALES_FILE_SCHEMA
+from sievekit.operators.latest import latest_per_key
+from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN, SALES_FILE_COLUMNS, SALES_FILE_SCHEMA
 
 UPLOAD_KEYS = ("file_name", "arrived_at")
 _UPLOAD = "__sievekit_upload"
@@ -80,6 +85,35 @@ def parse_lines(
     return with_parsed_fields(accepted, strip_cr(F.col("line")), schema, keep)
 
 
+def parse_reordered(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``parse_lines`` with the raw line for ``uploads`` as ``reordered_uploads`` gives
+    them: each field is read under the name it has in its own header."""
+    verdicts = uploads.select(upload_id().alias(_UPLOAD), "places")
+    data = lines.where(is_data_line()).withColumn(_UPLOAD, upload_id())
+    found = enrich(data, verdicts, key=_UPLOAD, columns=("places",), prefix="").where(F.col("places").isNotNull())
+    keep = [*UPLOAD_KEYS, "line_no", "line"]
+    return with_parsed_fields(found, strip_cr(F.col("line")), SALES_FILE_SCHEMA, keep, F.col("places"))
+
+
+def reordered_uploads(lines: DataFrame, columns=SALES_FILE_COLUMNS) -> DataFrame:
+    """Uploads whose header holds the declared columns in another order:
+    file_name, arrived_at and the ``places`` of the columns."""
+    first = lines.where((F.col("line_no") == 1) & ~header_matches(F.col("line"), columns))
+    places = first.groupBy(*UPLOAD_KEYS).agg(F.max(places_in_header(F.col("line"), columns)).alias("places"))
+    return places.where(F.col("places").isNotNull())
+
+
+def judged(parsed: DataFrame, customers: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Parsed lines with the ``layer`` they belong to, the reason of quarantined ones
+    and the current customer of trusted ones."""
+    found = enrich(classify(parsed, rules or landed_sales_rules()), latest_per_key(customers))
+    trusted = F.col(REASON_COLUMN).isNull()
+    return found.select(
+        F.when(trusted, "trusted").otherwise("quarantine").alias("layer"), REASON_COLUMN, *parsed.columns,
+        *[F.when(trusted, F.col(c)).alias(c) for c in ENRICHED_COLUMNS],
+    )
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of accepted uploads that fail the declared schema, with the
     raw line as stored and the quarantine reason."""

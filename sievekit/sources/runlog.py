@@ -27,13 +27,19 @@ def append_runs(records: DataFrame, log_dir: str) -> None:
     records.write.mode("append").options(**JSON_OPTIONS).option("ignoreNullFields", "true").json(log_dir)
 
 
+def write_batch_runs(records: DataFrame, log_dir: str, batch_id: int) -> None:
+    """Log the records of one stream batch; a replay of the batch replaces its own."""
+    path = f"{log_dir.rstrip('/')}/batch_id={batch_id}"
+    records.write.mode("overwrite").options(**JSON_OPTIONS).option("ignoreNullFields", "true").json(path)
+
+
 def read_runs(
     spark: SparkSession,
     log_dir: str,
     schema: T.StructType = RUN_RECORD_SCHEMA,
     multiline: bool = False,
 ) -> DataFrame:
-    """Every stored record as a typed table.
+    """Every stored record as a typed table, those of stream batches included.
 
     ``multiline`` reads indented documents, one per file; the default reads
     JSON Lines, many records per file.
@@ -43,5 +49,6 @@ def read_runs(
         .options(**JSON_OPTIONS)
         .option("multiLine", "true" if multiline else "false")
         .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
         .json(log_dir)
     )

@@ -53,12 +53,12 @@ from sievekit.operators.latest import latest_per_key
 from sievekit.plans.quality_run import layer_checks
 from sievekit.schemas import (
     ENRICHED_COLUMNS,
-    RUN_RECORD_SCHEMA,
     LANDED_LINE_SCHEMA,
     REASON_COLUMN,
     SALES_FILE_COLUMNS,
     SALES_FILE_SCHEMA,
 )
+from sievekit.sources import runlog
 from sievekit.streaming.sources import batch_path, landed_stream, read_batches, write_batch
 
 LINE_KEYS = ["file_name", "arrived_at", "line_no"]
@@ -143,7 +143,8 @@ def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batc
         stored = [f.name for f in STORED_SCHEMA.fields]
         write_batch(trusted.select(*stored), spec.path("trusted"), batch_id)
         write_batch(quarantined.select(*stored), spec.path("quarantine"), batch_id)
-        write_batch(batch_record(spark, spec, batch_id, classified.count(), started), spec.path("runs"), batch_id)
+        record = batch_record(spark, spec, batch_id, classified.count(), started)
+        runlog.write_batch_runs(record, spec.path("runs"), batch_id)
     finally:
         if classified is not None:
             classified.unpersist()
@@ -174,9 +175,8 @@ def batch_record(spark: SparkSession, spec: ArrivalSpec, batch_id: int, n_in: in
 
 
 def batch_runs(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
-    """The run record of every processed batch."""
-    cols = [f.name for f in RUN_RECORD_SCHEMA.fields]
-    return read_batches(spark, spec.path("runs"), RUN_RECORD_SCHEMA).select(*cols)
+    """The run record of every processed batch, from its run log."""
+    return runlog.read_runs(spark, spec.path("runs"))
 
 
 def upload_metrics(uploads: DataFrame, classified: DataFrame, limits: Thresholds) -> DataFrame:
@@ -244,7 +244,7 @@ def file_metrics(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
 def held_lines(spark: SparkSession, spec: ArrivalSpec) -> DataFrame:
     """Lines still waiting for the header of their upload."""
     held = read_batches(spark, spec.path("held"), LANDED_LINE_SCHEMA)
-    last = read_batches(spark, spec.path("runs"), RUN_RECORD_SCHEMA).agg(F.max("batch_id")).first()[0]
+    last = spark.read.schema("run_id string, batch_id long").json(spec.path("runs")).agg(F.max("batch_id")).first()[0]
     return held.where(F.col("batch_id") == last).drop("batch_id")
 
 
