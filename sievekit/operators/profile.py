@@ -110,15 +110,15 @@ def preview(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> Dat
 
 
 def preview_as_json(frames: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:
-    """Rows of several frames as (source, row_text), each row its JSON text."""
-    parts = [
-        df.limit(n).select(
-            F.lit(name).alias("source"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]), _JSON_OPTIONS).alias("row_text"),
-        )
+    """Up to the given number of rows of each frame as (source, row_text), the row as JSON text.
+
+    The rows are taken at once, source by source: that reads only as much of each
+    as the few rows need, where a limit within a union would open every file.
+    """
+    rows = [
+        (name, row.text)
         for name, (df, n) in frames.items()
+        for row in df.select(F.to_json(F.struct(*df.columns), _JSON_OPTIONS).alias("text")).take(n)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = next(iter(frames.values()))[0].sparkSession
+    return spark.createDataFrame(rows, "source string, row_text string")

@@ -114,7 +114,9 @@ def published_layers(spark: SparkSession, output_root: str) -> DataFrame:
     schema = "run_id string, published_at timestamp, trusted_path string, quarantine_path string"
     try:
         pubs = spark.read.schema(schema).json(publications_path(output_root))
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return pubs.orderBy("published_at")
 

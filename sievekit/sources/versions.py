@@ -38,7 +38,9 @@ class VersionedTable:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits_path)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def latest_version(self, before: int | None = None) -> int | None:

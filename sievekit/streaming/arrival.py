@@ -118,7 +118,8 @@ def known_uploads(lines: DataFrame, seen: DataFrame) -> DataFrame:
 def process_batch(spark: SparkSession, spec: ArrivalSpec, lines: DataFrame, batch_id: int) -> None:
     """Handle one micro-batch of landed lines (steps 1-5 of the module doc)."""
     started = time.monotonic()
-    held = read_batches(spark, spec.path("held"), LANDED_LINE_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+    held = read_batches(spark, spec.path("held"), LANDED_LINE_SCHEMA, before=batch_id)
+    held = held.where(F.col("batch_id") == batch_id - 1)
     lines = lines.unionByName(held.drop("batch_id"))
     seen = read_batches(spark, spec.path("uploads"), UPLOAD_SCHEMA, before=batch_id).drop("batch_id")
     write_batch(known_uploads(lines, seen), spec.path("uploads"), batch_id)

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from sievekit.operators import landed
 from sievekit.plans import recovery
 from sievekit.schemas import LANDED_LINE_SCHEMA, SALES_FILE_COLUMNS
@@ -9,6 +12,7 @@ from sievekit.settings import new_work_dir
 from sievekit.sources import runlog
 from sievekit.streaming import csv_arrival
 from sievekit.streaming.incremental import await_clean
+from sievekit.streaming.sources import read_batches
 from tests.rows import customer, customers_df
 
 HEADER = ",".join(SALES_FILE_COLUMNS)
@@ -74,3 +78,10 @@ def test_column_order_does_not_change_the_sales_of_a_file(spark):
     plain, recovered = (sorted(map(str, stored.where(f"file_name = '{n}'").drop("file_name").collect())) for n in ("plain", "turned"))
     assert len(plain) == 4 and plain == recovered
     assert stored.select("file_name").distinct().count() == 2
+
+
+def test_lost_batches_are_an_error_for_their_successors(spark):
+    gone = new_work_dir(spark, "lost") + "/uploads"
+    assert read_batches(spark, gone, LANDED_LINE_SCHEMA, before=0).count() == 0
+    with pytest.raises(AnalysisException):
+        read_batches(spark, gone, LANDED_LINE_SCHEMA, before=3)
