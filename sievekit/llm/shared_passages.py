@@ -83,11 +83,14 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     """Passages that occur in more than one document, one row for each occurrence.
 
     ``start`` and ``end`` are characters, ``first_doc_id`` is the smallest id
-    that holds some of the passage; the occurrence there is the one to keep
-    (``is_first``). Adjoining shared chunks are one passage, which is reported
-    from ``least`` characters on. Cuts near the edges of a passage depend on
-    what surrounds it, so up to about 60 characters at either end are left out:
-    a shared passage of 50 words is found, a shared line of ten is not.
+    that holds the passage; the occurrence there is the one to keep
+    (``is_first``). Adjoining shared chunks are one stretch, which is reported
+    from ``least`` characters on, as one passage for each first document in it.
+    Cuts near the edges of a stretch depend on what surrounds it, so up to
+    about 60 characters at either end are left out: a shared passage of 50
+    words is found, a shared line of ten is not. For the same reason, a shorter
+    part than ``least`` at either end counts with the passage beside it; where
+    it is the occurrence to keep, it is left out.
     """
     cut = stored(chunks(docs, id, text), "chunks")
     # The length is part of the join key, but not of the grouping: Spark then
@@ -97,12 +100,29 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     )
     shared = shared.where("first <> last").select("digest", "size", "first")
     hits = cut.withColumn("size", F.expr("end - start")).join(shared, ["digest", "size"])
+    return _passages(hits.select("doc_id", "start", "end", "first", F.expr("first = doc_id").alias("own")), least)
+
+
+def _passages(hits: DataFrame, least: int) -> DataFrame:
+    """Passages of the shared chunks ``hits``; ``own`` marks a chunk's first occurrence."""
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
-    breaks = F.coalesce((F.lag("end").over(by_place) < F.col("start")).cast("int"), F.lit(0))
-    runs = hits.select("doc_id", "start", "end", "first", breaks.alias("breaks")).withColumn("run", F.sum("breaks").over(by_place))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first_doc_id")
-    )
-    return passages.where(F.col("end") - F.col("start") >= least).select(
-        "doc_id", "start", "end", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("is_first")
-    )
+    gap = F.coalesce(F.lag("end").over(by_place) < F.col("start"), F.lit(False))
+    turn = F.coalesce(F.lag(F.struct("first", "own")).over(by_place) != F.struct("first", "own"), F.lit(False))
+    marked = hits.withColumns({"gap": gap.cast("int"), "turn": (gap | turn).cast("int")})
+    runs = marked.withColumns({"stretch": F.sum("gap").over(by_place), "run": F.sum("turn").over(by_place)})
+    place = [F.min("start").alias("start"), F.max("end").alias("end")]
+    parts = runs.groupBy("doc_id", "stretch", "run", "first", "own").agg(*place)
+
+    stretch = Window.partitionBy("doc_id", "stretch")
+    part = F.struct("run", "first", "own", F.expr("end - start").alias("size"))
+    before, after = (f(part).over(stretch.orderBy("run")) for f in (F.lag, F.lead))
+    parts = parts.withColumns({
+        "length": F.max("end").over(stretch) - F.min("start").over(stretch),
+        "part": part,
+        "beside": F.when(before.isNull(), after).when(after.isNull(), before),
+    }).where(F.col("length") >= least)
+    edge = F.coalesce((F.col("part.size") < least) & (F.col("beside.size") >= least), F.lit(False))
+    joins = edge & ~F.col("beside.own")
+    parts = parts.where(~(edge & F.col("own"))).withColumn("part", F.when(joins, F.col("beside")).otherwise(F.col("part")))
+    passages = parts.groupBy("doc_id", "part.run", "part.first", "part.own").agg(*place)
+    return passages.select("doc_id", "start", "end", F.col("first").alias("first_doc_id"), F.col("own").alias("is_first"))

@@ -134,3 +134,23 @@ def test_shared_passages_are_found_wherever_they_stand(spark):
     ends = shared_passages.chunk_ends(text).tolist()
     assert b"".join(text[a:b] for a, b in zip([0, *ends], ends)) == text
     assert set(np.array(ends[4:]) + 7) <= set(shared_passages.chunk_ends(b"changed" + text).tolist())
+
+
+def without_repeats(docs, found):
+    """The texts after every occurrence that is not the first was taken out."""
+    left = dict(enumerate(docs))
+    for r in sorted(found, key=lambda r: -r.start):
+        if not r.is_first:
+            left[r.doc_id] = left[r.doc_id][: r.start] + left[r.doc_id][r.end :]
+    return left
+
+
+def test_copies_that_quote_an_earlier_document_keep_their_own_text_once(spark):
+    rng = random.Random(9)
+    notice, before, after = words(rng, 80), words(rng, 80), words(rng, 80)
+    docs = [f"{words(rng, 40)} {notice} {words(rng, 40)}", *[f"{before} {notice} {after}"] * 2]
+    found = shared_passages.shared_passages(frame(spark, docs)).collect()
+    left = without_repeats(docs, found)
+    assert left[0] == docs[0] and before[:-80] in left[1] and after[80:] in left[1] and notice[80:-80] not in left[1]
+    assert left[2] == ""
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)}
