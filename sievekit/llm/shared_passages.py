@@ -1,4 +1,4 @@
-"""Passages that several documents share, found by content-defined chunks.
+"""Passages that occur more than once, found by content-defined chunks.
 
 A gear hash rolls over the last sixteen bytes. A chunk ends where the hash is
 the largest among its neighbours, so the cut depends on nearby text alone: an
@@ -56,12 +56,13 @@ def chunk_ends(text: bytes) -> np.ndarray:
 def chunks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """All chunks: ``doc_id``, ``start`` and ``end`` in characters, 128-bit ``digest``.
 
+    ``again`` marks a chunk that stands earlier in the same text, too.
     Null and empty texts have none, nor do rows without an id.
     """
 
     def cut(batches):
         for batch in in_slices(batches, 64):
-            keys, starts, stops, digests = [], [], [], []
+            keys, starts, stops, digests, again = [], [], [], [], []
             for key, value in zip(batch.column(0), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 if value:
                     ends = chunk_ends(value)
@@ -70,20 +71,24 @@ def chunks(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame
                     keys.append(np.full(len(ends), key.as_py()))
                     stops.append(count[ends - 1])
                     starts.append(np.concatenate([[0], stops[-1][:-1]]).astype(np.int32))
-                    digests += [xxhash.xxh3_128_digest(value[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+                    made = [xxhash.xxh3_128_digest(value[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
+                    earliest = dict(zip(reversed(made), range(len(made) - 1, -1, -1), strict=True))
+                    again += [earliest[digest] < i for i, digest in enumerate(made)]
+                    digests += made
             if keys:
                 flat = [pa.array(np.concatenate(x)) for x in (keys, starts, stops)]
-                yield pa.RecordBatch.from_arrays([*flat, pa.array(digests, pa.binary())], names=["doc_id", "start", "end", "digest"])
+                flat += [pa.array(digests, pa.binary()), pa.array(again, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(flat, names=["doc_id", "start", "end", "digest", "again"])
 
     slim = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
-    return slim.mapInArrow(cut, "doc_id long, start int, end int, digest binary")
+    return slim.mapInArrow(cut, "doc_id long, start int, end int, digest binary, again boolean")
 
 
 def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", least: int = 56) -> DataFrame:
-    """Passages that occur in more than one document, one row for each occurrence.
+    """Passages that occur more than once, in one or several documents, one row for each occurrence.
 
     ``start`` and ``end`` are characters, ``first_doc_id`` is the smallest id
-    that holds the passage; the occurrence there is the one to keep
+    that holds the passage; the earliest occurrence there is the one to keep
     (``is_first``). Adjoining shared chunks are one stretch, which is reported
     from ``least`` characters on, as one passage for each first document in it.
     Cuts near the edges of a stretch depend on what surrounds it, so up to
@@ -96,15 +101,18 @@ def shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", lea
     # The length is part of the join key, but not of the grouping: Spark then
     # shuffles both sides for the join and can split a chunk that many share.
     shared = cut.groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.expr("end - start")).alias("size")
+        F.min("doc_id").alias("first"),
+        F.max("doc_id").alias("last"),
+        F.max("again").alias("repeated"),
+        F.max(F.expr("end - start")).alias("size"),
     )
-    shared = shared.where("first <> last").select("digest", "size", "first")
+    shared = shared.where("first <> last or repeated").select("digest", "size", "first")
     hits = cut.withColumn("size", F.expr("end - start")).join(shared, ["digest", "size"])
-    return _passages(hits.select("doc_id", "start", "end", "first", F.expr("first = doc_id").alias("own")), least)
+    return _passages(hits.select("doc_id", "start", "end", "first", F.expr("first = doc_id and not again").alias("own")), least)
 
 
 def _passages(hits: DataFrame, least: int) -> DataFrame:
-    """Passages of the shared chunks ``hits``; ``own`` marks a chunk's first occurrence."""
+    """Passages of the repeated chunks ``hits``; ``own`` marks a chunk's first occurrence."""
     by_place = Window.partitionBy("doc_id").orderBy("start", "end")
     gap = F.coalesce(F.lag("end").over(by_place) < F.col("start"), F.lit(False))
     turn = F.coalesce(F.lag(F.struct("first", "own")).over(by_place) != F.struct("first", "own"), F.lit(False))

@@ -154,3 +154,14 @@ def test_copies_that_quote_an_earlier_document_keep_their_own_text_once(spark):
     assert left[0] == docs[0] and before[:-80] in left[1] and after[80:] in left[1] and notice[80:-80] not in left[1]
     assert left[2] == ""
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)}
+
+
+def test_passages_repeated_within_a_document_are_kept_once(spark):
+    rng = random.Random(10)
+    shared, alone = words(rng, 80), words(rng, 80)
+    docs = [" ".join([words(rng, 30), shared, words(rng, 30), shared, words(rng, 30)]), f"{words(rng, 30)} {shared}"]
+    docs.append(" ".join([alone, words(rng, 30), alone, words(rng, 30), alone]))
+    found = shared_passages.shared_passages(frame(spark, docs)).collect()
+    left = without_repeats(docs, found)
+    assert [[text.count(x[80:-80]) for text in left.values()] for x in (shared, alone)] == [[1, 0, 0], [0, 0, 1]]
+    assert left[0].index(shared[80:-80]) == docs[0].index(shared[80:-80])
