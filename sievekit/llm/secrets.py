@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,36 +87,45 @@ class SecretModel:
         return [{"kind": kind, "start": s, "end": e, "score": p} for s, kind, e, p in found]
 
 
-def findings(docs: DataFrame, text: str = "text", most_docs: int = 20_000, most_rows: int = 20_000) -> DataFrame:
-    """Labelled candidates ``(window, secret)`` from about ``most_docs`` documents.
+def findings(docs: DataFrame, text: str = "text", most_rows: int = 20_000) -> DataFrame:
+    """Labelled candidates ``(window, secret)`` from all documents, up to half of ``most_rows`` of each label.
 
     What a rule matches counts as a secret, every other candidate does not.
-    Reviewed findings of the same two columns can be used in place of these or
-    added to them.
+    Rare secrets are all found; of many, those with the smallest hashes are
+    taken, so each task passes on a bounded number. Reviewed findings of the
+    same two columns can be used in place of these or added to them.
     """
-    rows = docs.select(F.col(text).alias("text")).dropna()
-    drawn = rows.sample(min(1.0, most_docs / max(1, rows.count())), seed=11)
+    most = most_rows // 2
 
     def label(batches):
+        drawn = ({}, {})
         for batch in in_slices(batches):
-            windows, secret = [], []
             for value in batch["text"].to_pylist():
                 runs = list(CANDIDATE.finditer(value))
                 hits = by_rules(value, runs)
                 for m in runs:
-                    windows.append(window(value, *m.span()))
-                    secret.append(int(any(s < m.end() and m.start() < e for s, _, e in hits)))
-            yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(secret, pa.int32())], names=["window", "secret"])
+                    seen = window(value, *m.span())
+                    secret = any(s < m.end() and m.start() < e for s, _, e in hits)
+                    drawn[secret][xxhash.xxh3_64_intdigest(seen) >> 1] = seen
+            for found in drawn:
+                if len(found) > 2 * most:
+                    for place in sorted(found)[most:]:
+                        del found[place]
+        for secret, found in enumerate(drawn):
+            places = sorted(found)[:most]
+            columns = [pa.array([found[x] for x in places], pa.binary()), pa.array([secret] * len(places), pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(places, pa.int64())], names=["window", "secret", "place"])
 
-    made = stored(drawn.mapInArrow(label, "window binary, secret int").distinct(), "findings")
-    secret, other = (made.where(F.col("secret") == x).orderBy(F.xxhash64("window")) for x in (1, 0))
-    return secret.limit(most_rows // 2).unionByName(other.limit(most_rows // 2))
+    rows = docs.select(F.col(text).alias("text")).dropna()
+    made = stored(rows.mapInArrow(label, "window binary, secret int, place long"), "findings").distinct()
+    secret, other = (made.where(F.col("secret") == x).orderBy("place").limit(most) for x in (1, 0))
+    return secret.unionByName(other).select("window", "secret")
 
 
 def train(labelled: DataFrame, recall: float = 0.99, sure: float = 0.9) -> SecretModel:
     """Learn from ``labelled(window, secret)``, a bounded table.
 
-    A fifth is held out. On it, the scores are calibrated (logistic fit). The
+    A fifth of each label is held out. On it, the scores are calibrated (logistic fit). The
     threshold is the probability ``sure``, or lower if that takes it to find the
     share ``recall`` of the secrets. Half of the secrets are shown without the text around them,
     so that a key without a telling name is found too. With fewer than ten
@@ -128,7 +138,9 @@ def train(labelled: DataFrame, recall: float = 0.99, sure: float = 0.9) -> Secre
     data = np.frombuffer(b"".join(table["window"].to_pylist()), np.uint8).reshape(len(labels), 1, -1).copy()
     bare = (labels == 1) & (np.arange(len(labels)) % 2 == 0)
     data[bare, :, :BEFORE] = data[bare, :, -AFTER:] = ord(" ")
-    held = np.arange(len(labels)) % 5 < 1
+    held = np.zeros(len(labels), bool)
+    for label in (0, 1):
+        held[np.flatnonzero(labels == label)[::5]] = True
     model = SecretModel(ByteConvNet.new(4, 12))
     model.network.fit(data[~held], labels[~held], epochs=max(2, min(20, 40_000 // len(labels))))
     raw = np.clip(model.network.predict(data[held]), 1e-9, 1 - 1e-9)

@@ -122,6 +122,15 @@ def test_secrets_by_rule_and_learned(spark):
     assert secrets.train(secrets.findings(frame(spark, [None]))).network is None
 
 
+def test_rare_secrets_are_all_learned_from(spark):
+    # All credentials here are made up.
+    text = "if(id % 5000 = 7, concat('token = ', sha1(string(id))), concat('unremarkablylongword', id % 40)) text"
+    found = secrets.findings(spark.range(60_000).selectExpr(text))
+    assert {r.secret: r["count"] for r in found.groupBy("secret").count().collect()} == {0: 40, 1: 12}
+    rows = [(f"{i:04d}".ljust(80).encode(), int(i % 5 == 1 and i < 60)) for i in range(200)]
+    assert secrets.train(spark.createDataFrame(rows, "window binary, secret int")).network
+
+
 def test_shared_passages_are_found_wherever_they_stand(spark):
     rng = random.Random(6)
     passage, line = words(rng, 60), words(rng, 8)
