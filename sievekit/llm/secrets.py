@@ -24,9 +24,13 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 # Candidates of the network: unbroken runs that are long enough for a credential.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-# Characters before, within and after a candidate that the network sees.
-BEFORE, WITHIN, AFTER = 24, 48, 8
+LEAST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
+# Steps of a path or values of a query that are long enough on their own.
+SEGMENT = re.compile(rf"[A-Za-z0-9+_-]{{{LEAST},}}")
+# Characters before, within and after a candidate that the network sees at once.
+# Longer candidates are seen in parts that start every STEP characters.
+BEFORE, WITHIN, AFTER, STEP = 24, 48, 8, 24
 SECRET = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -53,10 +57,25 @@ def by_rules(text: str, runs: list[re.Match]) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))
 
 
-def window(text: str, start: int, end: int) -> bytes:
-    """The candidate and its surroundings in a fixed layout; other scripts' letters are one symbol."""
-    parts = (text[max(0, start - BEFORE) : start].rjust(BEFORE), text[start : min(end, start + WITHIN)].ljust(WITHIN))
-    return "".join((*parts, text[end : end + AFTER].ljust(AFTER))).encode("latin-1", "replace")
+def windows(text: str, start: int, end: int) -> list[tuple[int, int, bytes]]:
+    """Overlapping parts that cover a candidate: start, end, and what the network sees.
+
+    That is the part and, in a fixed layout, what surrounds the candidate there;
+    other scripts' letters are one symbol. Of a candidate that takes several
+    parts, long segments are seen on their own as well.
+    """
+    spans = [(start, end)]
+    if end - start > WITHIN:
+        spans += [m.span() for m in SEGMENT.finditer(text, start, end) if m.span() != (start, end)]
+    made = []
+    for first, last in spans:
+        for low in range(first, max(first + 1, last - WITHIN + STEP), STEP):
+            high = min(last, low + WITHIN)
+            before = text[max(0, low - BEFORE) : low] if low == start else ""
+            after = text[high : high + AFTER] if high == end else ""
+            seen = before.rjust(BEFORE) + text[low:high].ljust(WITHIN) + after.ljust(AFTER)
+            made.append((low, high, seen.encode("latin-1", "replace")))
+    return made
 
 
 @dataclass
@@ -81,7 +100,9 @@ class SecretModel:
         found = [(*x, 1.0) for x in by_rules(text, runs)]
         free = [m.span() for m in runs if not any(s < m.end() and m.start() < e for s, _, e, _ in found)]
         if self.network and free:
-            scores = self.probabilities([window(text, *span) for span in free])
+            parts = [windows(text, *span) for span in free]
+            seen = self.probabilities([window for of_one in parts for _, _, window in of_one])
+            scores = np.maximum.reduceat(seen, np.cumsum([0, *map(len, parts[:-1])]))
             found += [(s, "learned", e, float(p)) for (s, e), p in zip(free, scores, strict=True) if p >= self.threshold]
         found.sort(key=lambda x: (x[0], KINDS.index(x[1])))
         return [{"kind": kind, "start": s, "end": e, "score": p} for s, kind, e, p in found]
@@ -104,9 +125,12 @@ def findings(docs: DataFrame, text: str = "text", most_rows: int = 20_000) -> Da
                 runs = list(CANDIDATE.finditer(value))
                 hits = by_rules(value, runs)
                 for m in runs:
-                    seen = window(value, *m.span())
-                    secret = any(s < m.end() and m.start() < e for s, _, e in hits)
-                    drawn[secret][xxhash.xxh3_64_intdigest(seen) >> 1] = seen
+                    parts = windows(value, *m.span())
+                    for start, end, seen in parts:
+                        held = max((min(end, e) - max(start, s) for s, _, e in hits), default=0)
+                        # A part with only a few characters of a secret is neither.
+                        if len(parts) == 1 or not 0 < held < LEAST:
+                            drawn[held > 0][xxhash.xxh3_64_intdigest(seen) >> 1] = seen
             for found in drawn:
                 if len(found) > 2 * most:
                     for place in sorted(found)[most:]:

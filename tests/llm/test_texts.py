@@ -122,6 +122,17 @@ def test_secrets_by_rule_and_learned(spark):
     assert secrets.train(secrets.findings(frame(spark, [None]))).network is None
 
 
+def test_secrets_late_in_a_long_run_are_learned_too(spark):
+    # All credentials here are made up.
+    rng = random.Random(12)
+    keys = ["".join(rng.choices("0123456789abcdef", k=40)) for _ in range(300)]
+    docs = [f'{words(rng, 8)} token = "{key}" {words(rng, 20).replace(" ", "/")} end' for key in keys]
+    model = secrets.train(secrets.findings(frame(spark, docs)))
+    path, key = words(rng, 20).replace(" ", "/"), "".join(rng.choices("0123456789abcdef", k=30))
+    assert [(s["kind"], s["start"], s["end"]) for s in model.find(f"{path}/{key} {path}")] == [("learned", 0, len(path) + 31)]
+    assert model.find(f"{path}/{path} end") == []
+
+
 def test_rare_secrets_are_all_learned_from(spark):
     # All credentials here are made up.
     text = "if(id % 5000 = 7, concat('token = ', sha1(string(id))), concat('unremarkablylongword', id % 40)) text"
