@@ -15,6 +15,7 @@ from sievekit.llm import (
     decontaminate,
     hamming_search,
     language,
+    mixing,
     quality,
     secrets,
     shared_passages,
@@ -136,3 +137,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = mixing.with_copies(docs, weights=[3, 1, 2], share=1.5, most=2)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return found.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
