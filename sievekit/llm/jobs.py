@@ -20,6 +20,7 @@ from sievekit.llm import (
     secrets,
     shared_passages,
     simhash,
+    spelling,
     token_store,
     warc,
 )
@@ -145,3 +146,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     found = mixing.with_copies(docs, weights=[3, 1, 2], share=1.5, most=2)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return found.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents, some misspelled on purpose, and the words they are variants of."""
+    return spelling.variants(read_table(spark, folder, "documents"), slips=199)
