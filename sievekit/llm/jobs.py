@@ -5,6 +5,7 @@ Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,10 @@ from sievekit.llm import (
     simhash,
     spelling,
     token_store,
+    vector_codes,
     warc,
 )
+from sievekit.llm.rows import stored
 from sievekit.settings import new_work_dir
 from sievekit.sources.tables import read_table
 
@@ -151,3 +154,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent words of all documents, some misspelled on purpose, and the words they are variants of."""
     return spelling.variants(read_table(spark, folder, "documents"), slips=199)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for every vector, and what it loses, by vector and by label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    found, codebooks = vector_codes.compress(vectors)
+    coded = stored(found, "codes")
+    # Read from its own file, the table of labels has a known size: Spark sends it to all tasks only if it is small.
+    by_label = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label_errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
