@@ -3,7 +3,8 @@
 A file sent again under an earlier name replaces all that the earlier one
 contributed. Each micro-batch stores the rows and the header verdict of its
 files under its own id, and readers take the rows of the latest upload of each
-name. So the result depends neither on how files fall into batches nor on where
+name. A file of zero bytes is an upload without a header: it adds no rows, but takes
+the place of an earlier one. So the result depends neither on how files fall into batches nor on where
 the stream stops, and a replayed batch only replaces itself.
 """
 
@@ -25,9 +26,9 @@ from sievekit.operators.enrich import enrich
 from sievekit.plans.recovery import LINE_LAYERS_SCHEMA
 from sievekit.schemas import RUN_RECORD_SCHEMA
 from sievekit.sources import runlog
-from sievekit.sources.lines import numbered, text_lines
+from sievekit.sources.lines import numbered, text_lines, unescaped
 from sievekit.streaming.arrival import UPLOAD_SCHEMA, upload_metrics
-from sievekit.streaming.sources import read_batches, write_batch
+from sievekit.streaming.sources import batch_path, files_of_batch, read_batches, write_batch
 
 STORED_SCHEMA = T.StructType([f for f in LINE_LAYERS_SCHEMA.fields if f.name != "recovered"])
 
@@ -59,23 +60,39 @@ class CsvArrivalSpec:
 def process_batch(spark: SparkSession, spec: CsvArrivalSpec, batch: DataFrame, batch_id: int) -> None:
     """Store the rows, header verdicts and run records of the files of one micro-batch."""
     started = time.monotonic()
-    lines = spec.uploads(numbered(batch, f"{spec.path('lines')}/{batch_id}-{uuid.uuid4()}"))
-    write_batch(landed.header_checks(lines), spec.path("uploads"), batch_id)
+    lines = numbered(batch, f"{spec.path('lines')}/{batch_id}-{uuid.uuid4()}")
+    verdicts = landed.header_checks(spec.uploads(lines))
+    silent = spec.uploads(files_without_lines(spark, spec, lines, batch_id)).select(
+        *landed.UPLOAD_KEYS, F.lit(None).cast("boolean").alias("header_ok"), F.lit(0).cast("bigint").alias("data_lines")
+    )
+    write_batch(verdicts.unionByName(silent), spec.path("uploads"), batch_id)
+    lines = spec.uploads(lines)
     rows = landed.judged(landed.parse_lines(lines, keep_line=True), spec.customers())
     write_batch(rows.select(*STORED_SCHEMA.names), spec.path("layers"), batch_id, partition_by=["layer"])
     runlog.write_batch_runs(upload_records(spark, spec, batch_id, started), spec.path("log"), batch_id)
 
 
+def files_without_lines(spark: SparkSession, spec: CsvArrivalSpec, lines: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's files of zero bytes, in the columns of ``lines``."""
+    files = files_of_batch(spark, spec.checkpoint, batch_id).select(
+        unescaped(F.col("path")).alias("file_name"), F.col("modified_at").alias("arrived_at"),
+        F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"),
+    )
+    # The log and the text source differ in the slashes after the scheme.
+    place = F.regexp_replace("file_name", "^([^:/]+):/+", "$1:/").alias("place")
+    known = lines.select(place).distinct()
+    return files.withColumn("place", place).join(known, "place", "left_anti").drop("place")
+
+
 def upload_records(spark: SparkSession, spec: CsvArrivalSpec, batch_id: int, started: float) -> DataFrame:
     """A run record for each upload of a stored batch: FAILED if its header was
     rejected or if the layers hold another number of rows than it has data lines."""
-    this = F.col("batch_id") == batch_id
     checked = T.StructType([*UPLOAD_SCHEMA.fields, T.StructField("data_lines", T.LongType())])
-    uploads = read_batches(spark, spec.path("uploads"), checked).where(this)
-    stored = read_batches(spark, spec.path("layers"), STORED_SCHEMA).where(this)
+    uploads = spark.read.schema(checked).parquet(batch_path(spec.path("uploads"), batch_id))
+    stored = spark.read.schema(STORED_SCHEMA).parquet(batch_path(spec.path("layers"), batch_id))
     metrics = upload_metrics(uploads, stored, spec.thresholds)
     both = metrics.join(uploads.select(*landed.UPLOAD_KEYS, "header_ok", "data_lines"), list(landed.UPLOAD_KEYS))
-    sound = F.col("header_ok") & (F.col("data_lines") == F.col("input_rows"))
+    sound = F.coalesce("header_ok", F.lit(True)) & (F.col("data_lines") == F.col("input_rows"))
     return both.select(
         F.sha2(landed.upload_id(), 256).alias("run_id"), F.current_timestamp().alias("run_at"),
         F.when(F.col("header_ok"), F.col("data_lines")).otherwise(0).alias("input_rows"),

@@ -1,6 +1,7 @@
 """Corrected CSV uploads and reordered columns. All rows are made up for the tests."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -54,6 +55,29 @@ def test_corrected_files_replace_earlier_ones_however_they_are_batched(spark, tm
     ]
 
 
+def test_a_correction_of_zero_bytes_removes_the_earlier_rows(spark, tmp_path):
+    root = new_work_dir(spark, "csv_stream")
+    spec = csv_arrival.CsvArrivalSpec(
+        landing=str(tmp_path), out_root=f"{root}/out", checkpoint=f"{root}/checkpoint",
+        customers=lambda: customers_df(spark, [customer(7)]),
+    )
+    files = [("a b+.csv", [HEADER, line(1)]), ("c.csv", [HEADER, line(2)]), ("a b+.csv", []), ("c.csv", []), ("c.csv", [HEADER, line(3)])]
+    expected = [{("a b+.csv", 1)}, {("a b+.csv", 1), ("c.csv", 2)}, {("c.csv", 2)}, set(), {("c.csv", 3)}]
+    # Past the tenth batch, the stream's log has been rewritten into one file.
+    files += [("d.csv", [HEADER, line(n)] if n % 2 else []) for n in range(4, 10)]
+    expected += [{("c.csv", 3)} | ({("d.csv", n)} if n % 2 else set()) for n in range(4, 10)]
+    for n, ((name, lines), rows) in enumerate(zip(files, expected, strict=True)):
+        folder = tmp_path / f"{n:02}"
+        folder.mkdir()
+        (folder / name).write_text("".join(f"{text}\n" for text in lines))
+        os.utime(folder / name, (1_700_000_000 + n, 1_700_000_000 + n))
+        await_clean(csv_arrival.start_csv_arrival(spark, spec))
+        found = csv_arrival.current_lines(spark, spec).collect()
+        assert {(r.file_name, r.sale_id) for r in found} == rows and len(found) == len(rows)
+    log = runlog.read_runs(spark, spec.path("log")).collect()
+    assert len(log) == len(files) and {r.status for r in log} == {"SUCCESS"}
+
+
 def test_column_order_does_not_change_the_sales_of_a_file(spark):
     at = dt.datetime(2026, 1, 1, 8)
     texts = [line(1), line("x"), '2,7,"Lamp, ""big""",home,1,,-5.00,card,,2026-01-02', "3,7"]
