@@ -8,6 +8,7 @@ table of weights per place and byte value, and applying it is a look-up.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,35 +51,53 @@ class ByteConvNet:
         parts = [self.combine(self.respond(windows[i : i + 256]).max(axis=-2)) for i in range(0, len(windows), 256)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int, rate: float = 0.01, batch: int = 64) -> None:
-        """Adam on the log loss, both labels weighted alike."""
-        rng = np.random.default_rng(1)
+    def peaks(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The largest response of each filter in each row of ``windows``, and the bytes it answers to."""
+        response = self.respond(windows)
+        place = response.argmax(axis=-2)
+        rows = np.arange(len(windows))[:, None, None]
+        seen = windows[rows, place[..., None] + np.arange(len(self.filters))]
+        return np.take_along_axis(response, place[:, None], axis=-2)[:, 0], seen
+
+    def fit(
+        self, examples: Sequence[np.ndarray], labels: np.ndarray, epochs: int, rate: float = 0.01, batch: int = 64,
+        peaks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None,
+    ) -> None:
+        """Adam on the log loss, both labels weighted alike.
+
+        ``peaks`` pools one example as ``peaks`` above does, which is the default.
+        Examples can have any number of windows; one at a time is held unpooled.
+        """
+        rng, pool = np.random.default_rng(1), peaks or self.peaks
         share = float(np.clip(labels.mean(), 0.01, 0.99))
         importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
         params = [self.filters, self.bias, self.weights, self.shift]
         first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
         n = len(self.bias)
         for _ in range(epochs):
-            order = rng.permutation(len(windows))
+            order = rng.permutation(len(examples))
             for start in range(0, len(order), batch):
                 at = order[start : start + batch]
-                data = windows[at]
-                response = self.respond(data)
-                place = response.argmax(axis=-2)
-                pooled = np.take_along_axis(response, place[..., None, :], axis=-2)[..., 0, :]
+                if peaks is None and isinstance(examples, np.ndarray):
+                    pooled, seen = pool(examples[at].reshape(-1, examples.shape[-1]))
+                    sizes = np.full(len(at), examples.shape[1])
+                else:
+                    made = [pool(examples[i]) for i in at]
+                    pooled, seen = (np.concatenate(x) for x in zip(*made, strict=True))
+                    sizes = np.array([len(top) for top, _ in made])
+                starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(at)), sizes)
                 hidden = np.maximum(pooled + self.bias, 0)
-                top = hidden.argmax(axis=-2)
-                features = np.concatenate([hidden.mean(axis=-2), hidden.max(axis=-2)], axis=-1)
+                highest = np.maximum.reduceat(hidden, starts)
+                features = np.concatenate([np.add.reduceat(hidden, starts) / sizes[:, None], highest], axis=-1).astype(np.float32)
                 chance = 1 / (1 + np.exp(-np.clip(features @ self.weights + self.shift[0], -30, 30)))
                 error = ((chance - labels[at]) * importance[at] / len(at)).astype(np.float32)
-                back = np.repeat((error[:, None] * self.weights[:n])[:, None] / data.shape[1], data.shape[1], axis=1)
-                rows, cols = np.indices(top.shape)
-                back[rows, top, cols] += error[:, None] * self.weights[n:]
-                back *= hidden > 0
-                slopes = [np.zeros_like(self.filters), back.sum(axis=(0, 1)), error @ features, error.sum(keepdims=True)]
-                example, window, which = np.indices(place.shape)
+                top = hidden == highest[owner]
+                shared = np.add.reduceat(top, starts, dtype=np.float32)[owner]
+                back = error[owner, None] * (self.weights[:n] / sizes[owner, None] + self.weights[n:] * top / shared)
+                back = (back * (hidden > 0)).astype(np.float32)
+                slopes = [np.zeros_like(self.filters), back.sum(axis=0), error @ features, error.sum(keepdims=True)]
                 for k in range(len(self.filters)):
-                    np.add.at(slopes[0][k], (data[example, window, place + k], which), back)
+                    np.add.at(slopes[0][k], (seen[..., k], np.arange(n)), back)
                 step += 1
                 for p, slope, m, v in zip(params, slopes, first, second, strict=True):
                     m += 0.1 * (slope - m)

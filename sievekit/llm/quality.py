@@ -14,9 +14,7 @@ from sievekit.llm.rows import append_columns
 WIDTH, FILTERS = 5, 12
 # Chunks are CHUNK bytes long and start every STEP bytes, so neighbours overlap by half.
 CHUNK, STEP = 512, 256
-# Chunks of a document that training looks at, spread evenly over it.
-TRAIN_CHUNKS = 4
-# Labelled rows that training uses.
+# Labelled rows that training uses, with their whole texts.
 MOST_ROWS = 3000
 # Steps scored at once.
 BLOCK = 256
@@ -38,10 +36,18 @@ def score(model: ByteConvNet, text: str | None) -> float:
     return float(model.combine(np.maximum(steps[:-1], steps[1:])))
 
 
-def _example(text: str) -> np.ndarray:
-    data = _bytes(text)
-    starts = np.linspace(0, len(data) - CHUNK, TRAIN_CHUNKS).astype(int)
-    return np.stack([data[s : s + CHUNK] for s in starts])
+def peaks(model: ByteConvNet, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The largest response of each filter in each chunk of a whole text, and the bytes it answers to."""
+    tops, found, places = [], [], len(data) - WIDTH + 1
+    for start in range(0, places, STEP * BLOCK):
+        response = model.respond(data[start : min(start + STEP * BLOCK, places) + WIDTH - 1])
+        steps = np.pad(response, ((0, -len(response) % STEP), (0, 0)), constant_values=-np.inf).reshape(-1, STEP, response.shape[1])
+        best = steps.argmax(axis=1)
+        tops.append(np.take_along_axis(steps, best[:, None], axis=1)[:, 0])
+        found.append(start + STEP * np.arange(len(best))[:, None] + best)
+    top, place = np.concatenate(tops), np.concatenate(found)
+    place = np.where(top[1:] > top[:-1], place[1:], place[:-1])
+    return np.maximum(top[:-1], top[1:]), data[place[..., None] + np.arange(WIDTH)]
 
 
 def drawn(rows: DataFrame, label: str = "quality", most_rows: int = MOST_ROWS) -> DataFrame:
@@ -58,22 +64,18 @@ def drawn(rows: DataFrame, label: str = "quality", most_rows: int = MOST_ROWS) -
 def train(labelled: DataFrame, text: str = "text", label: str = "quality", most_rows: int = MOST_ROWS) -> ByteConvNet:
     """Learn from about ``most_rows`` rows of ``labelled`` with a text and a label 0 or 1.
 
-    Both labels get up to half of the rows, drawn at random. Executors cut the
-    chunks, so the driver receives a bounded number of bytes. Without rows of
-    both labels, the network is untrained and scores carry no meaning.
+    Both labels get up to half of the rows, drawn at random, and their texts are
+    learned from whole. The driver holds that many texts, one byte a character or
+    a little more. Without rows of both labels, every score is 0.5.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where(F.col("text").isNotNull())
     model = ByteConvNet.new(WIDTH, FILTERS)
-
-    def compute():
-        return lambda texts: [pa.array([_example(t).tobytes() for t in texts.to_pylist()], pa.binary())]
-
-    chunks = append_columns(drawn(rows, "label", most_rows), "text", [T.StructField("chunks", T.BinaryType())], compute)
-    table = chunks.select("label", "chunks").toArrow().sort_by("chunks")
+    table = drawn(rows, "label", most_rows).toArrow().sort_by([("text", "ascending"), ("label", "ascending")])
     if len(table["label"].unique()) < 2:
+        model.weights[:] = 0
         return model
-    raw = np.frombuffer(b"".join(table["chunks"].to_pylist()), np.uint8)
-    model.fit(raw.reshape(-1, TRAIN_CHUNKS, CHUNK), table["label"].to_numpy().astype(np.float32), epochs=10)
+    texts = [_bytes(t) for t in table["text"].to_pylist()]
+    model.fit(texts, table["label"].to_numpy().astype(np.float32), epochs=10, peaks=lambda data: peaks(model, data))
     return model
 
 
