@@ -1,9 +1,12 @@
 """Nearest vectors by multi-index hashing of learned binary codes.
 
-A rotation learned on a sample turns each vector into 64 bits, eight bytes, and
-each byte is indexed. Two codes within ``radius`` bits must agree in one byte up
-to ``radius // 8`` bits, so looking up all byte values that near to the query's
-finds every code within the radius. Those are ranked by the original vectors.
+A rotation learned on a sample turns each vector into 256 bits, two halves of
+128, and each half is indexed: its different values, with the vectors that have
+them. Two codes within ``radius`` bits must be within half of that in one of
+the halves, so the values that near to the query's lead to every code within
+the radius. Those are ranked by the original vectors. More values lie that near
+to a query's than there are vectors, so the values present are compared, not
+all possible ones looked up.
 """
 
 from __future__ import annotations
@@ -17,12 +20,9 @@ from pyspark.sql import functions as F
 
 from sievekit.llm.rows import in_slices, stored
 
-BYTES = 8
-# Vectors in one index shard and queries in one block: what a task holds at once.
-SHARD, BLOCK = 32_768, 4_096
-_VALUES = np.arange(256, dtype=np.uint8)
-# For each distance, the byte values within it of each byte value.
-NEAR = [[np.flatnonzero(np.bitwise_count(_VALUES ^ v) <= d) for v in _VALUES] for d in range(9)]
+BYTES, HALVES = 32, 2
+# Vectors in one index shard, queries in one block, and blocks that one built index serves.
+SHARD, BLOCK, BLOCKS = 32_768, 1024, 64
 
 
 @dataclass
@@ -47,7 +47,7 @@ class Coder:
         return np.packbits(bits, axis=1)
 
 
-def learn(sample: np.ndarray, longest: float, k: int = 20, recall: float = 0.98, turns: int = 30) -> Coder:
+def learn(sample: np.ndarray, longest: float, k: int = 20, recall: float = 0.98, turns: int = 15) -> Coder:
     """Learn the rotation that loses least in taking signs, and the search radius.
 
     ``radius`` is what the share ``recall`` of the sample's true ``k`` nearest
@@ -74,23 +74,25 @@ def learn(sample: np.ndarray, longest: float, k: int = 20, recall: float = 0.98,
 
 
 class Shard:
-    """Codes of up to ``SHARD`` vectors with a posting list for each byte value and place."""
+    """Codes of up to ``SHARD`` vectors with an index of each half."""
 
     def __init__(self, coder: Coder, ids: np.ndarray, vectors: np.ndarray):
         self.coder, self.ids, self.vectors = coder, ids, vectors
-        self.codes = coder.codes(vectors, False)
-        self.lists = []
-        for place in range(BYTES):
-            order = np.argsort(self.codes[:, place], kind="stable").astype(np.int32)
-            self.lists.append(np.split(order, np.searchsorted(self.codes[order, place], _VALUES[1:])))
+        self.codes = coder.codes(vectors, False).view("<u8")
+        self.index = []
+        for half in np.split(self.codes, HALVES, axis=1):
+            values, owners = np.unique(np.ascontiguousarray(half).view(f"V{half.shape[1] * 8}").ravel(), return_inverse=True)
+            self.index.append((values.view("<u8").reshape(len(values), -1), owners))
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all codes that differ from ``code`` in at most ``radius`` bits."""
         met = np.zeros(len(self.ids), bool)
-        for lists, value in zip(self.lists, code, strict=True):
-            met[np.concatenate([lists[v] for v in NEAR[min(8, radius // BYTES)][value]])] = True
+        for turn, ((values, owners), own) in enumerate(zip(self.index, np.split(code, HALVES), strict=True)):
+            # If every half differed in more bits than this, the sum would exceed the radius.
+            near = np.bitwise_count(values ^ own).sum(axis=1, dtype=np.int16) <= (radius - turn) // HALVES
+            met |= near[owners]
         places = np.flatnonzero(met)
-        apart = np.bitwise_count(self.codes[places] ^ code).sum(axis=1)
+        apart = np.bitwise_count(self.codes[places] ^ code).sum(axis=1, dtype=np.int16)
         return places[apart <= radius]
 
     def nearest(self, own_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ class Shard:
             places = places[self.ids[places] != own_id]
             if len(places) >= k or radius >= 8 * BYTES:
                 break
-            radius += BYTES
+            radius += BYTES // 2
         rough = self.vectors[places] @ query
         if len(places) > k:
             # Rounding differs between the two products, so near ties stay in.
@@ -113,7 +115,7 @@ class Shard:
         return self.ids[places][order], exact[order]
 
 
-def _packed(rows: DataFrame, groups: int, name: str) -> DataFrame:
+def _packed(rows: DataFrame, groups: int) -> DataFrame:
     """Rows ``(id, vector)`` dealt into about ``groups`` packs: ids and vectors as bytes."""
 
     def pack(batches):
@@ -125,9 +127,9 @@ def _packed(rows: DataFrame, groups: int, name: str) -> DataFrame:
             keys, rows = np.concatenate(ids).astype("<i8"), np.concatenate(vectors).reshape(sum(map(len, ids)), -1)
             order = np.lexsort([*rows.T[:1], keys])
             raw = [keys[order].tobytes(), rows[order].tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in raw], names=[f"{name}_ids", f"{name}_vectors"])
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in raw], names=["ids", "vectors"])
 
-    return rows.repartition(groups, "id").mapInArrow(pack, f"{name}_ids binary, {name}_vectors binary")
+    return rows.repartition(groups, "id").mapInArrow(pack, "ids binary, vectors binary")
 
 
 def search(
@@ -138,8 +140,10 @@ def search(
     Returns ``query_id, rank, vec_id, score``: rank from 1, ties to the smaller
     id, a row never its own neighbour. Vectors that are null, zero, of another
     length than most, or hold null or non-finite components take no part, nor do
-    rows without an id. The coder is learned on about ``sample_rows`` vectors;
-    every vector is indexed.
+    rows without an id. Of several queries with one id, the one with the
+    smallest vector is asked; a repeated row of ``vectors`` can be found each
+    time. The coder is learned on about ``sample_rows`` vectors; every vector is
+    indexed.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -156,6 +160,7 @@ def search(
         return nothing
     width = common["n"]
     index, asked = index.where(F.size("vector") == width), usable(queries).where(F.size("vector") == width)
+    asked = stored(asked.groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     n_asked = asked.count()
     if not n_asked:
         return nothing
@@ -165,27 +170,27 @@ def search(
     sample = drawn["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     coder = vectors.sparkSession.sparkContext.broadcast(learn(sample, common["longest"] ** 0.5, k))
 
-    packed = _packed(asked, -(-n_asked // BLOCK), "query")
-    numbered = stored(packed.withColumn("number", F.monotonically_increasing_id()), "queries")
-    count = -(-common["rows"] // SHARD)
-    shards = _packed(index, count, "index").withColumn("place", F.pmod(F.xxhash64("index_ids"), F.lit(count)))
-    # Every block of the stated queries meets every shard. The place of a shard
-    # is part of the key, so the shards that one block meets go to many tasks.
-    numbers = [row["number"] for row in numbered.select("number").collect()]
-    asked_from = numbered.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>")))
-    pairs = shards.withColumn("number", F.explode(F.array(*map(F.lit, numbers)))).join(asked_from, ["number", "place"])
+    # Every block of the stated queries meets every shard. The blocks go to the
+    # shards: a task builds an index once and sends up to BLOCKS blocks past it.
+    blocks, count = -(-n_asked // BLOCK), -(-common["rows"] // SHARD)
+    groups = -(-blocks // BLOCKS)
+    shards = _packed(index, count).withColumns({"shard": F.spark_partition_id(), "group": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))})
+    sent = _packed(asked, blocks).withColumns({"group": F.spark_partition_id() % groups, "shard": F.explode(F.sequence(F.lit(0), F.lit(count - 1)))})
+    both = shards.withColumn("asked", F.lit(False)).unionByName(sent.withColumn("asked", F.lit(True)))
+    pairs = both.repartition(2 * count * groups, "shard", "group").sortWithinPartitions("shard", "group", "asked")
 
     def find(batches):
+        shard = None
         for batch in in_slices(batches, 1):
             row = batch.to_pylist()[0]
-            ids, rows = np.frombuffer(row["index_ids"], "<i8"), np.frombuffer(row["index_vectors"], "<f4").reshape(-1, width)
-            shard = Shard(coder.value, ids, rows)
-            asked_ids, asked_rows = np.frombuffer(row["query_ids"], "<i8"), np.frombuffer(row["query_vectors"], "<f4").reshape(-1, width)
-            codes = coder.value.codes(asked_rows, True)
-            found = [shard.nearest(*x, k) for x in zip(asked_ids, asked_rows, codes, strict=True)]
-            counts = [len(x[0]) for x in found]
-            columns = [np.repeat(asked_ids, counts), np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
+            ids, rows = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["vectors"], "<f4").reshape(-1, width)
+            if not row["asked"]:
+                shard, place = Shard(coder.value, ids, rows), row["shard"]
+            elif shard and place == row["shard"]:
+                codes = coder.value.codes(rows, True).view("<u8")
+                found = [shard.nearest(*x, k) for x in zip(ids, rows, codes, strict=True)]
+                columns = [np.repeat(ids, [len(x[0]) for x in found]), *(np.concatenate(x) for x in zip(*found, strict=True))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     near = pairs.mapInArrow(find, "query_id long, vec_id long, score double")

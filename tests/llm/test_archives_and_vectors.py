@@ -49,6 +49,12 @@ def test_search_finds_the_true_neighbours(spark):
         hits += len({i for i, _ in near} & set(order))
         assert all(abs(scores[i] - s) < 1e-12 for i, s in near) and len(near) == 10
     assert hits >= 0.9 * 10 * len(found)
+    # Equal vectors tie, and the smaller ids stand.
+    equal = df.where("vec_id between 99 and 139")
+    ties = hamming_search.search(equal, equal.where("vec_id = 120"), k=30).orderBy("rank").collect()
+    assert [r.vec_id for r in ties] == [i for i in range(99, 130) if i != 120]
     few = df.where("vec_id < 3")
+    again = few.union(few).union(few.limit(1).selectExpr("vec_id", "array_repeat(9f, 24)", "score"))
+    assert hamming_search.search(few, again, k=10).orderBy("query_id", "rank").select("query_id", "rank").collect() == [(q, r) for q in range(3) for r in (1, 2)]
     assert hamming_search.search(few, few, k=10).count() == 6
     assert hamming_search.search(df.limit(0), df.limit(0)).count() == 0
