@@ -105,34 +105,53 @@ class Benchmark:
             if words:
                 codes = np.array([self.codes.setdefault(w, len(self.codes)) for w in words], np.int64)
                 length = min(shortest, len(codes))
-                hashes = np.unique(_windows(codes, length))
-                seeds.setdefault(length, []).append((hashes, np.full(len(hashes), len(self.items))))
+                hashes = _windows(codes, length)
+                seeds.setdefault(length, []).append((hashes, np.full(len(hashes), len(self.items)), np.arange(len(hashes))))
                 self.items.append((key, codes))
+        self.sizes = np.array([len(codes) for _, codes in self.items], np.int64)
         self.seeds = {}
         for length, parts in seeds.items():
-            hashes, owners = (np.concatenate(x) for x in zip(*parts, strict=True))
+            hashes, owners, places = (np.concatenate(x) for x in zip(*parts, strict=True))
             order = np.argsort(hashes, kind="stable")
-            self.seeds[length] = hashes[order], owners[order]
+            self.seeds[length] = hashes[order], owners[order], places[order]
+
+    def _within_reach(self, length: int, windows: np.ndarray, coverage: float) -> list[int]:
+        """The items of which seeds among ``windows`` hold at least the share ``coverage``.
+
+        Tiles consist of shared seeds, so no tiling can cover more of an item.
+        """
+        hashes, owners, places = self.seeds[length]
+        asked = np.unique(windows)
+        low, high = np.searchsorted(hashes, asked), np.searchsorted(hashes, asked, "right")
+        counts = high - low
+        if not counts.any():
+            return []
+        at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        order = at[np.lexsort([places[at], owners[at]])]
+        owner, place = owners[order], places[order]
+        held = np.full(len(order), length)
+        next_to = owner[1:] == owner[:-1]
+        held[:-1][next_to] = np.minimum(length, np.diff(place)[next_to])
+        first = np.flatnonzero(np.concatenate([[True], ~next_to]))
+        return owner[first][np.add.reduceat(held, first) / self.sizes[owner[first]] >= coverage].tolist()
 
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """The items of which tiles in ``text`` cover at least the share ``coverage``."""
         words = words_of(text)
         doc = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
-        near: dict[int, list[np.ndarray]] = {}
-        for length, (hashes, owners) in self.seeds.items():
-            known = np.concatenate([[0], np.cumsum(doc >= 0)])
+        near: dict[int, np.ndarray] = {}
+        known = np.concatenate([[0], np.cumsum(doc >= 0)])
+        for length in self.seeds:
             at = np.flatnonzero(known[length:] - known[:-length] == length) if len(doc) >= length else []
             if not len(at):
                 continue
             windows = _windows(doc, length)[at]
-            low, high = np.searchsorted(hashes, windows), np.searchsorted(hashes, windows, "right")
-            for place, i, j in zip(at[low < high], low[low < high], high[low < high], strict=True):
-                for owner in owners[i:j].tolist():
-                    near.setdefault(owner, []).append(np.arange(place, place + length))
+            for owner in self._within_reach(length, windows, coverage):
+                begins = at[np.isin(windows, _windows(self.items[owner][1], length))]
+                near[owner] = np.unique(begins[:, None] + np.arange(length))
         found = []
-        for owner, places in sorted(near.items()):
+        for owner, at in sorted(near.items()):
             # Only words of shared seeds can be in a tile; others stand for themselves as breaks.
-            at = np.unique(np.concatenate(places))
             breaks = np.flatnonzero(np.diff(at) > 1) + 1
             part, where = np.insert(doc[at], breaks, -1), np.insert(at, breaks, -1)
             key, codes = self.items[owner]
@@ -191,7 +210,9 @@ def with_leaks(
             kind = to_arrow_type(T.ArrayType(leak))
             return lambda texts: [pa.array([shared.value.leaks(t, coverage) for t in texts.to_pylist()], kind)]
 
-        name = "more_leaks_" if block else "leaks"
+        name = "leaks"
+        while block and name in result.columns:
+            name += "_"
         result = append_columns(result, text, [T.StructField(name, T.ArrayType(leak))], compute)
         if block:
             result = result.withColumn("leaks", F.concat("leaks", name)).drop(name)
