@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sievekit.llm.pieces import ChunkEncoder
-from sievekit.llm.rows import in_slices
+from sievekit.llm.rows import in_slices, stored
 
 # Bytes of bitmap between two entries of the rank directory.
 STRIDE = 64
@@ -144,7 +144,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = segments.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")
     )
-    placed = segments.join(shards, "shard").select((F.col("base") + F.col("first")).alias("first"), "doc_ids", "lengths", "levels")
+    # Read from its own file, the table of shards has a known size. Spark sends it
+    # to all tasks while it is small, and the stored ids stay where they are.
+    placed = segments.join(stored(shards, "shards"), "shard").select((F.col("base") + F.col("first")).alias("first"), "doc_ids", "lengths", "levels")
 
     def decode(batches):
         for batch in in_slices(batches, 1):

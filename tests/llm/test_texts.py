@@ -53,6 +53,25 @@ def test_stored_tokens_come_back_in_order(spark):
         start += len(ids)
 
 
+def test_several_segments_in_a_shard_are_read_without_moving_ids(spark, monkeypatch, capsys):
+    monkeypatch.setattr(token_store, "SEGMENT", 40)
+    path, tokenizer, rng = new_work_dir(spark, "tokens_test"), jobs.tokenizer_file(jobs.WORDS), random.Random(3)
+    texts = [words(rng, rng.randint(0, 30)) for _ in range(50)]
+    token_store.write_tokens(frame(spark, texts), path, tokenizer, 2)
+    found = token_store.read_tokens(spark, path)
+    found.explain()
+    assert "BroadcastHashJoin" in (plan := capsys.readouterr().out) and "SortMergeJoin" not in plan
+    plain, start = Tokenizer.from_file(tokenizer), 0
+    for row, text in zip(found.orderBy("doc_id").collect(), texts, strict=True):
+        ids = [*plain.encode(text, add_special_tokens=False).ids, 2]
+        assert (row.start, np.frombuffer(row.ids, "<u4").tolist()) == (start, ids)
+        start += len(ids)
+    assert spark.read.parquet(path).groupBy("shard").count().where("count > 1").count()
+    empty = new_work_dir(spark, "tokens_test")
+    token_store.write_tokens(frame(spark, texts).limit(0), empty, tokenizer, 2)
+    assert token_store.read_tokens(spark, empty).count() == 0
+
+
 def test_any_run_of_packed_ids_is_read_directly():
     rng = np.random.default_rng(1)
     ids = rng.choice(np.array([0, 255, 256, 65_535, 65_536, 2**32 - 1], np.uint32), 5000)
