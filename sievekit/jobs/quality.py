@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sievekit.functions.rules import sales_rules
 from sievekit.jobs.inputs import SalesInputs
+from sievekit.operators.as_of import enrich_as_of
 from sievekit.operators.classify import breaking
 from sievekit.operators.consistency import amount_mismatches, label_variants as variants, landing_lag
 from sievekit.operators.enrich import unmatched
@@ -66,6 +67,19 @@ SELECT * FROM ({VALID_SALES_SQL}) AS s
 WHERE NOT EXISTS (SELECT 1 FROM customer_versions c WHERE c.customer_id = s.customer_id)
 """
 
+HISTORICAL_ENRICHMENT_SQL = f"""
+WITH valid AS ({VALID_SALES_SQL}), ranked AS (
+  SELECT d.customer_id AS of_id, d.sale_date AS on_day, v.name, v.email, v.city, v.state, v.updated_at, row_number() OVER (
+    PARTITION BY d.customer_id, d.sale_date
+    ORDER BY CASE WHEN v.updated_at <= d.sale_date THEN 0 WHEN v.updated_at IS NOT NULL THEN 1 ELSE 2 END,
+             CASE WHEN v.updated_at <= d.sale_date THEN v.updated_at END DESC, v.updated_at,
+             v.name DESC NULLS LAST, v.email DESC NULLS LAST, v.city DESC NULLS LAST, v.state DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT customer_id, sale_date FROM valid) AS d JOIN customer_versions v ON v.customer_id = d.customer_id)
+SELECT s.*, r.name AS customer_name, r.email AS customer_email, r.city AS customer_city,
+       r.state AS customer_state, r.updated_at AS customer_updated_at
+FROM valid AS s LEFT JOIN ranked AS r ON s.customer_id = r.of_id AND s.sale_date = r.on_day AND r.rn = 1
+"""
+
 UNKNOWN_CUSTOMER_KEYS_SQL = f"""
 SELECT customer_id, count(*) AS sales_count, CAST(sum(total_amount) AS DECIMAL(38,2)) AS revenue,
        min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date
@@ -134,6 +148,13 @@ def trusted_sales(spark: SparkSession, folder: str) -> DataFrame:
     return SalesInputs(spark, folder).trusted
 
 
+def historical_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sales with the customer as recorded on the day of the sale, so that
+    reports of past months stay the same after customers move."""
+    inputs = SalesInputs(spark, folder)
+    return enrich_as_of(inputs.valid, inputs.customers, day="sale_date")
+
+
 def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales whose customer key the customer table does not know."""
     inputs = SalesInputs(spark, folder)

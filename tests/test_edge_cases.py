@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sievekit.functions.rules import below_zero, sales_rules
 from sievekit.operators import checks
+from sievekit.operators.as_of import enrich_as_of
 from sievekit.operators.classify import classify, quarantine, split, valid
 from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
@@ -213,3 +214,18 @@ def test_average_is_rounded_once(spark):
     halves = spark.createDataFrame([(Decimal("0.01"), 2), (Decimal("-0.01"), 2), (None, 0)], "total decimal(28,2), n bigint")
     got = [r[0] for r in halves.select(average_cents(F.col("total"), F.col("n"))).collect()]
     assert got == [Decimal("0.01"), Decimal("-0.01"), None]
+
+
+def test_sales_take_the_customer_of_their_day(spark):
+    day = dt.date(2026, 1, 10)
+
+    def at(n):
+        return day + dt.timedelta(days=n)
+
+    versions = [customer(1, "old", updated_at=at(0)), customer(1, "new", updated_at=at(5)), customer(1, "undated", updated_at=None),
+                customer(2, "later", updated_at=at(9)), customer(3, "alone", updated_at=None), customer(None, "nobody", updated_at=at(0))]
+    asked = [(1, 1, -3, "old"), (2, 1, 0, "old"), (3, 1, 4, "old"), (4, 1, 5, "new"), (5, 1, 90, "new"),
+             (6, 2, 0, "later"), (7, 3, 0, "alone"), (8, 4, 0, None), (9, None, 0, None), (9, 1, 4, "old")]
+    sales = sales_df(spark, [sale(n, who, day=at(days)) for n, who, days, _ in asked])
+    found = enrich_as_of(sales, customers_df(spark, versions), "sale_date").collect()
+    assert sorted((r.sale_id, r.customer_name or "") for r in found) == sorted((n, name or "") for n, _, _, name in asked)

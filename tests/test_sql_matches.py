@@ -3,10 +3,11 @@ the same Parquet tables."""
 
 import pytest
 
-from sievekit.jobs import checks, history, layers, profile, repairs, reports
+from sievekit.jobs import checks, history, layers, profile, quality, repairs, reports
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (quality.historical_enrichment, quality.HISTORICAL_ENRICHMENT_SQL),
     (reports.normalized_revenue_by_category, reports.NORMALIZED_REVENUE_BY_CATEGORY_SQL),
     (history.run_regressions, history.RUN_REGRESSIONS_SQL),
     (repairs.quarantine_reprocess, repairs.QUARANTINE_REPROCESS_SQL),
