@@ -37,14 +37,16 @@ def _record(kind: str, number: Column, part: str, url: Column, date: str, conten
 
 def write_archives(
     pages: DataFrame, path: str, id: str = "page_id", url: str = "url", html: str = "html",
-    date: str = "2025-01-01T00:00:00Z", shortest: int = 1000, per_file: int = 5000,
+    date: str = "2025-01-01T00:00:00Z", shortest: int = 1000, per_file: int = 5000, most_bytes: int = 1 << 29,
 ) -> None:
     """Write every row of ``pages`` as a capture to compressed archives in ``path``.
 
     Of captures with equal payloads of at least ``shortest`` bytes, the one with
     the largest id keeps the payload; the others revisit it. A null payload is
     empty, a null address ``urn:unknown``, and white space in an address is
-    escaped. Rows without an id keep their payload.
+    escaped. Rows without an id keep their payload. An archive holds at most
+    ``per_file`` captures, and payloads of about ``most_bytes`` unless a single
+    one is larger.
     """
     body = F.coalesce(F.col(html), F.lit(""))
     own = pages.select(
@@ -76,9 +78,18 @@ def write_archives(
     facts = F.concat_ws("\r\n", F.concat(F.lit("id: "), F.col("id").cast("string")), F.concat(F.lit("first-id: "), F.col("kept.id").cast("string")), F.lit(""))
     metadata = _record("metadata", number, "metadata", address, date, "application/warc-fields", facts, beside)
     answer = F.when(F.col("kept").isNull(), response).otherwise(revisit)
-    rows.select(F.concat_ws(END, request, answer, metadata).alias("value")).write.option("lineSep", END).option(
-        "maxRecordsPerFile", per_file
-    ).option("compression", "gzip").text(path)
+    made = rows.select("size", "number", F.concat_ws(END, request, answer, metadata).alias("value"))
+
+    # Pages of a size at which per_file of them could be too many go to shelves. Each time
+    # the size doubles, a shelf takes half as many consecutive rows.
+    usual = max(1, most_bytes // per_file)
+    fitting = F.greatest(F.lit(1), F.floor(per_file / F.pow(F.lit(2), F.ceil(F.log2(F.col("size") / usual)))))
+    shelf = F.concat_ws("-", fitting.cast("string"), F.floor(F.col("number").cast("long") / fitting).cast("string"))
+    large = made.where(F.col("size") > usual).select("value", shelf.alias("shelf"))
+    for part, shelves in ((made.where(F.col("size") <= usual).select("value"), []), (large, ["shelf"])):
+        part.write.mode("append").partitionBy(*shelves).option("lineSep", END).option("maxRecordsPerFile", per_file).option(
+            "compression", "gzip"
+        ).text(path)
 
 
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:

@@ -1,5 +1,6 @@
 """Web archives and vector search against plain readings of the same rows."""
 
+import gzip
 import hashlib
 import io
 
@@ -26,6 +27,21 @@ def test_captures_survive_the_archive(spark):
     assert by_id[1].response.refers_to == by_id[5].response.record_id
 
 
+def test_archives_of_large_pages_are_closed_by_their_bytes(spark):
+    sizes = "element_at(array(100, 3000, 70000, 700000, 3000000), cast(id % 5 + 1 as int))"
+    pages = spark.range(0, 200, 1, 2).selectExpr("id as page_id", "'u' as url", f"concat(id, repeat('x', {sizes})) as html")
+    path = new_work_dir(spark, "large_pages_test")
+    warc.write_archives(pages, path, per_file=500, most_bytes=4_000_000)
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content").toLocalIterator()
+    held = [sum(r.get("payload_bytes") or 0 for r in warc.records(io.BytesIO(gzip.decompress(a.content)))) for a in archives]
+    assert max(held) <= 4_000_000 and min(held) > 0
+    found = warc.captures(warc.read_archives(spark, path, payloads=False)).select("response.payload_bytes")
+    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in pages.selectExpr("length(html)").collect())
+    empty = new_work_dir(spark, "no_pages_test")
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.captures(warc.read_archives(spark, empty)).count() == 0
+
+
 def test_foreign_records_without_partners():
     raw = b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\na\r\n\r\n\r\n"
     assert [r["type"] for r in warc.records(io.BytesIO(raw))] == ["warcinfo"]
