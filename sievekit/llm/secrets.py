@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,15 @@ SEGMENT = re.compile(rf"[A-Za-z0-9+_-]{{{LEAST},}}")
 # Characters before, within and after a candidate that the network sees at once.
 # Longer candidates are seen in parts that start every STEP characters.
 BEFORE, WITHIN, AFTER, STEP = 24, 48, 8, 24
+# Alphabets of the keys that are made up for training, so that more is learned than the rules know.
+ALPHABETS = {
+    "hex": "0123456789abcdef",
+    "upper hex": "0123456789ABCDEF",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower case": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "letters and digits": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+}
 SECRET = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -89,7 +100,7 @@ class SecretModel:
 
     def probabilities(self, windows: list[bytes]) -> np.ndarray:
         data = np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), 1, -1)
-        raw = np.clip(self.network.predict(data), 1e-9, 1 - 1e-9)
+        raw = np.clip(self.network.predict(data).astype(float), 1e-9, 1 - 1e-9)
         return 1 / (1 + np.exp(-(self.scale * np.log(raw / (1 - raw)) + self.shift)))
 
     def find(self, text: str | None) -> list[dict]:
@@ -108,6 +119,24 @@ class SecretModel:
         return [{"kind": kind, "start": s, "end": e, "score": p} for s, kind, e, p in found]
 
 
+def made_up(rng: random.Random, alphabets: list[str]) -> tuple[bytes, bytes]:
+    """What the network sees of a random key, and of an ordinary long run such as a path or a name."""
+
+    def word() -> str:
+        # Letters about as frequent as in prose, in no particular order: case and digits tell a key, not the language.
+        return "".join(rng.choices("eeeeaaaooiiinnnttssrrllddhhuccmmfpgwybvkxjqz", k=rng.randint(2, 9)))
+
+    key = "".join(rng.choices(rng.choice(alphabets), k=rng.randint(20, WITHIN)))
+    joint, style = rng.choice(["-", "_", "/", "=", "", ""]), rng.choice([str.lower, str.lower, str.title, str.upper])
+    parts = [str(rng.randint(1, 2030)) if joint and rng.random() < 0.15 else style(word()) for _ in range(24)]
+    plain = joint.join(parts)[: rng.randint(LEAST, WITHIN)]
+    if rng.random() < 0.2:
+        # Rulers, and numbers of accounts or cards.
+        plain = rng.choice([rng.choice("=-_x0") * len(plain), "".join(rng.choices("0123456789", k=len(plain)))])
+    around = [f"{word()} {word()} {word()}{rng.choice([' ', ': ', '='])}" for _ in range(2)]
+    return tuple(windows(f"{before}{run} {word()}", len(before), len(before) + len(run))[0][2] for before, run in zip(around, (key, plain), strict=True))
+
+
 def findings(docs: DataFrame, text: str = "text", most_rows: int = 20_000) -> DataFrame:
     """Labelled candidates ``(window, secret)`` from all documents, up to half of ``most_rows`` of each label.
 
@@ -146,20 +175,24 @@ def findings(docs: DataFrame, text: str = "text", most_rows: int = 20_000) -> Da
     return secret.unionByName(other).select("window", "secret")
 
 
-def train(labelled: DataFrame, recall: float = 0.99, sure: float = 0.9) -> SecretModel:
-    """Learn from ``labelled(window, secret)``, a bounded table.
+def train(
+    labelled: DataFrame, recall: float = 0.99, sure: float = 0.9, alphabets: Iterable[str] = ALPHABETS, examples: int = 3000
+) -> SecretModel:
+    """Learn from ``labelled(window, secret)``, a bounded table, and from made-up ``examples`` of both labels.
 
+    The made-up keys use the named ``alphabets``; with them, keys that no rule
+    matches are learned, and a corpus with few findings or none has a network too.
     A fifth of each label is held out. On it, the scores are calibrated (logistic fit). The
     threshold is the probability ``sure``, or lower if that takes it to find the
     share ``recall`` of the secrets. Half of the secrets are shown without the text around them,
-    so that a key without a telling name is found too. With fewer than ten
-    findings of either label there is no network, and only the rules apply.
+    so that a key without a telling name is found too.
     """
     table = labelled.toArrow().sort_by("window")
-    labels = table["secret"].to_numpy().astype(np.float32)
-    if min((labels == 1).sum(), (labels == 0).sum()) < 10:
-        return SecretModel()
-    data = np.frombuffer(b"".join(table["window"].to_pylist()), np.uint8).reshape(len(labels), 1, -1).copy()
+    rng, drawn = random.Random(5), [ALPHABETS[name] for name in alphabets]
+    made = [made_up(rng, drawn) for _ in range(examples)]
+    seen = [*table["window"].to_pylist(), *(key for key, _ in made), *(plain for _, plain in made)]
+    labels = np.concatenate([table["secret"].to_numpy(), np.ones(examples), np.zeros(examples)]).astype(np.float32)
+    data = np.frombuffer(b"".join(seen), np.uint8).reshape(len(labels), 1, -1).copy()
     bare = (labels == 1) & (np.arange(len(labels)) % 2 == 0)
     data[bare, :, :BEFORE] = data[bare, :, -AFTER:] = ord(" ")
     held = np.zeros(len(labels), bool)
@@ -167,7 +200,7 @@ def train(labelled: DataFrame, recall: float = 0.99, sure: float = 0.9) -> Secre
         held[np.flatnonzero(labels == label)[::5]] = True
     model = SecretModel(ByteConvNet.new(4, 12))
     model.network.fit(data[~held], labels[~held], epochs=max(2, min(20, 40_000 // len(labels))))
-    raw = np.clip(model.network.predict(data[held]), 1e-9, 1 - 1e-9)
+    raw = np.clip(model.network.predict(data[held]).astype(float), 1e-9, 1 - 1e-9)
     logit, truth = np.log(raw / (1 - raw)), labels[held]
     for _ in range(500):
         error = 1 / (1 + np.exp(-(model.scale * logit + model.shift))) - truth

@@ -138,7 +138,25 @@ def test_secrets_by_rule_and_learned(spark):
     assert found == [[], [], [("assign", 14, 35)], [("access", 0, 16), ("hex", 19, 51)], [("learned", 4, 34)], []]
     clean = [r.text for r in secrets.redacted(frame(spark, odd), model).collect()]
     assert clean[3:5] == ["[secret] é [secret]", "see [secret] there"] and clean[0] is None
-    assert secrets.train(secrets.findings(frame(spark, [None]))).network is None
+
+
+def test_keys_that_no_rule_matches_are_found(spark):
+    # All credentials here are made up.
+    rng = random.Random(13)
+    docs = [f'{words(rng, 30)} {words(rng, 5).replace(" ", "-")} {words(rng, 30)}' for _ in range(300)]
+    nothing = secrets.findings(frame(spark, [None]))
+    # An unseen alphabet is harder if it has the signs that join ordinary words.
+    for unseen, least in ((None, 0.9), ("base32", 0.9), ("lower case", 0.9), ("base64", 0.7)):
+        others = [name for name in secrets.ALPHABETS if name != unseen]
+        for labelled in (secrets.findings(frame(spark, docs)), nothing):
+            model = secrets.train(labelled, alphabets=others)
+            for name in [unseen] if unseen else others:
+                keys = ["".join(rng.choices(secrets.ALPHABETS[name], k=rng.randint(24, 31))) for _ in range(300)]
+                found = [model.find(f"{words(rng, 6)} {key} {words(rng, 3)}") for key in keys]
+                wrong = [x for text in docs for x in model.find(text)]
+                recall, precision = np.mean([len(x) > 0 for x in found]), 300 / (300 + len(wrong))
+                print("FORMAT", name, unseen is None, round(recall, 3), round(precision, 3))
+                assert recall > least and precision > 0.95
 
 
 def test_secrets_late_in_a_long_run_are_learned_too(spark):
