@@ -211,15 +211,13 @@ def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Register the trusted layer and run the category, state and payment
     reports over the registered table."""
     table = spark.table(_register(spark, folder, "report_refresh"))
-    parts = [
-        revenue_by(table, dim, ordered=False).select(
-            F.lit(report).alias("report"), F.col(dim).alias("group_value"),
-            "sales_count", "units", "revenue", "avg_ticket",
-        )
-        for report, dim in (("category", "category"), ("state", "customer_state"),
-                            ("payment", "payment_method"))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    groups = F.array(*[
+        F.struct(F.lit(report).alias("report"), F.col(dim).alias("group_value"))
+        for report, dim in (("category", "category"), ("state", "customer_state"), ("payment", "payment_method"))
+    ])
+    # Each sale counts once in each report, so one scan serves all three.
+    counted = table.select(F.explode(groups).alias("group"), "quantity", "total_amount")
+    return revenue_by(counted.select("group.*", "quantity", "total_amount"), ["report", "group_value"], ordered=False)
 
 
 def backfill_sale_dates(

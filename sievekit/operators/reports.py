@@ -38,14 +38,14 @@ def average_cents(total: Column, n: Column) -> Column:
 
 def revenue_by(
     df: DataFrame,
-    dimension: str,
+    dimension: str | list[str],
     amount: str = "total_amount",
     quantity: str | None = "quantity",
     average: bool = True,
     rounded: bool = True,
     ordered: bool = True,
 ) -> DataFrame:
-    """Per value of ``dimension`` (as stored; NULL is a group): sales_count,
+    """Per value of ``dimension``, one column or several (as stored; NULL is a group): sales_count,
     units (when ``quantity`` is given), revenue and avg_ticket (when
     ``average``). Revenue and average are rounded half-up to cents when
     ``rounded``; NULL amounts are skipped. Highest revenue first when ``ordered``."""

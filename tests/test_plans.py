@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from sievekit.jobs import checks, files, profile, quality, reports
+from sievekit.jobs import checks, files, layers, profile, quality, reports
 from sievekit.operators.latest import latest_per_key
 from sievekit.sources import tables
 
@@ -81,3 +81,8 @@ def test_state_report_joins_one_row_per_customer(spark, sf_small):
     text = plan(reports.revenue_by_state(spark, sf_small), mode="simple")
     join = text.index("Join")
     assert re.search(r"HashAggregate\(keys=\[customer_id#\d+L\]", text[join:])
+
+
+def test_report_refresh_reads_the_trusted_table_once(spark, sf_small):
+    text = plan(layers.report_refresh(spark, sf_small), mode="simple")
+    assert text.count("FileScan") == 1 and "partial_sum" in text

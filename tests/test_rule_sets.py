@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 
-from sievekit.functions.rules import configured
+from sievekit.functions.rules import configured, repeat_flag
 from sievekit.jobs.layers import RULE_SET_QUALITY_RUN_SQL, SINGLE_SALE_RULES, rule_set_quality_run
 from sievekit.operators.classify import valid
 from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
+from sievekit.operators.repeats import with_repeat_flags
 from sievekit.plans.quality_run import RunSpec, run_quality
 from sievekit.plans.refresh import VERSIONED_ATTRIBUTES, refresh_customers
 from sievekit.settings import new_work_dir
@@ -36,6 +37,14 @@ def test_repeated_sales_leave_one_trusted_row_and_publish(spark):
     assert not [c for c in trusted.columns if c.startswith("__")]
 
 
+def test_only_rows_of_repeated_keys_are_stored_to_compare(spark):
+    rows = sales_df(spark, [sale(1, 7), sale(1, 7), sale(None, 7), sale(None, 7), *[sale(n, 7) for n in range(10, 40)]])
+    staging = new_work_dir(spark, "repeats")
+    flagged = with_repeat_flags(rows, configured(SINGLE_SALE_RULES), staging)
+    assert spark.read.parquet(f"{staging}/3/rows").count() == 2
+    assert flagged.count() == 34 and flagged.where(repeat_flag("sale_id")).count() == 1
+
+
 def test_refresh_takes_later_versions_only_and_twice_changes_nothing(spark):
     root = new_work_dir(spark, "refresh")
     old, new = DAY, DAY + dt.timedelta(days=9)
