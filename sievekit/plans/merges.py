@@ -1,126 +1,58 @@
 """Merges that keep one row per key: the newest version wins.
 
-A merge is ``latest_per_key(current ∪ batch)``. Taking the newest row is
-associative, commutative and idempotent, so the merged table does not depend
-on how the input was split into batches, in which order they came, or whether
-a batch was merged twice.
-
-Two forms: ``merge_latest`` writes a new committed version of the whole table
-per merge (copy-on-write; simple, for occasional batches), and
-``MergeOnReadTable`` appends each batch and compacts every few batches, so a
-stream of small batches costs what the batches hold, not what the table holds.
+Each batch is stored in a folder of its own, and the current rows are the newest
+per key over all of them. Taking the newest row is associative, commutative and
+idempotent, so the result does not depend on how the input was split into
+batches, in which order they came, or whether a batch was stored twice. A merge
+costs what the batch holds, not what the table holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sievekit.functions.rules import Rule, sales_rules
 from sievekit.operators.classify import classify
 from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
-from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN
-from sievekit.sources.versions import VersionedTable
+from sievekit.schemas import ENRICHED_COLUMNS, REASON_COLUMN, SALES_SCHEMA
 from sievekit.streaming.sources import read_batches, write_batch
 
+# A merged sale: its columns, the reason it was rejected for, and its customer.
+MERGED_SALES_SCHEMA = T.StructType(
+    SALES_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in (REASON_COLUMN, *ENRICHED_COLUMNS)]
+)
 
-def merge_latest(
-    table: VersionedTable,
-    batch: DataFrame,
-    version: int,
-    keys: Sequence[str],
-    order_by: str,
-) -> None:
-    """Merge ``batch`` into ``table`` as ``version``, keeping the row with the
-    greatest ``order_by`` per key. A version already committed is left alone."""
-    committed, base_version = table.state(version)
-    if committed:
-        return
-    base = table.read(base_version)
-    columns = [f.name for f in table.schema.fields]
-    merged = latest_per_key(base.unionByName(batch.select(*columns)), keys, order_by)
-    table.commit(merged, version, committed=False)
 
+def merge_batch(batch: DataFrame, root: str, batch_id: int, keys: Sequence[str], order_by: str) -> None:
+    """Store the row with the greatest ``order_by`` per key of ``batch`` under its id."""
+    write_batch(latest_per_key(batch, keys, order_by), root, batch_id)
 
-def sales_upsert_batch(
-    batch: DataFrame,
-    current_customers: DataFrame,
-    rules: Sequence[Rule] | None = None,
+
+def merged_rows(
+    spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], order_by: str
 ) -> DataFrame:
-    """A batch of sales ready to merge by sale_id: every row with a key,
-    classified, valid rows enriched with the current customer. Quarantined
-    rows are kept too, so that a later invalid re-send hides an earlier
-    valid version."""
-    keyed = classify(batch.where(F.col("sale_id").isNotNull()), rules or sales_rules())
-    return enrich(keyed, current_customers).select(
-        *keyed.columns,
-        *[F.when(F.col(REASON_COLUMN).isNull(), F.col(c)).alias(c) for c in ENRICHED_COLUMNS],
-    )
+    """The row with the greatest ``order_by`` per key over all batches stored under ``root``."""
+    return latest_per_key(read_batches(spark, root, schema).drop("batch_id"), keys, order_by)
 
 
-def trusted_view(merged: DataFrame) -> DataFrame:
-    """The trusted rows of a merged sales table: keys whose newest row is valid."""
+def merge_sales(
+    batch: DataFrame, current_customers: DataFrame, root: str, batch_id: int, rules: Sequence[Rule] | None = None
+) -> None:
+    """Merge a batch of sales by sale_id: every row with a key, classified, valid
+    ones enriched with the current customer. Quarantined rows are stored too, so
+    that a later invalid re-send hides an earlier valid version."""
+    newest = latest_per_key(batch.where(F.col("sale_id").isNotNull()), ["sale_id"], "ingested_at")
+    known = enrich(classify(newest, rules or sales_rules()), current_customers)
+    attributes = [F.when(F.col(REASON_COLUMN).isNull(), F.col(c)).alias(c) for c in ENRICHED_COLUMNS]
+    write_batch(known.select(*newest.columns, REASON_COLUMN, *attributes), root, batch_id)
+
+
+def merged_trusted_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales merged under ``root`` whose newest row is valid."""
+    merged = merged_rows(spark, root, MERGED_SALES_SCHEMA, ["sale_id"], "ingested_at")
     return merged.where(F.col(REASON_COLUMN).isNull()).drop(REASON_COLUMN)
-
-
-class MergeOnReadTable:
-    """A keyed table kept as a compacted base plus one delta per batch.
-
-    ``merge`` writes a batch's rows under its batch id (cost follows the
-    batch, not the table); ``read`` takes the newest row per key over the base
-    and the deltas written after it. Every ``compact_every`` batches the
-    current rows are committed as a new base, so reads never pile up deltas.
-
-    Replays are safe: a delta folder is rewritten with the same rows, and a
-    base version is committed once. If compaction dies half-way, the previous
-    base and all later deltas still give the same rows.
-    """
-
-    def __init__(
-        self,
-        spark,
-        root: str,
-        schema,
-        keys: Sequence[str],
-        order_by: str,
-        compact_every: int = 8,
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.order_by = order_by
-        self.compact_every = max(1, compact_every)
-        self.base = VersionedTable(spark, f"{self.root}/base", schema)
-
-    @property
-    def _deltas(self) -> str:
-        return f"{self.root}/deltas"
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the batch's rows as delta ``batch_id``; compact every few batches."""
-        columns = [f.name for f in self.schema.fields]
-        write_batch(batch.select(*columns), self._deltas, batch_id)
-        if (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def read(self, upto: int | None = None) -> DataFrame:
-        """Current rows (as of batch ``upto`` when given)."""
-        base_version = self.base.latest_version(before=None if upto is None else upto + 1)
-        base = self.base.read(base_version)
-        deltas = read_batches(self.spark, self._deltas, self.schema)
-        if base_version is not None:
-            deltas = deltas.where(F.col("batch_id") > F.lit(base_version))
-        if upto is not None:
-            deltas = deltas.where(F.col("batch_id") <= F.lit(upto))
-        columns = [f.name for f in self.schema.fields]
-        return latest_per_key(base.unionByName(deltas.select(*columns)), self.keys, self.order_by)
-
-    def compact(self, batch_id: int) -> None:
-        """Commit the rows as of ``batch_id`` as a new base (once)."""
-        committed, _ = self.base.state(batch_id)
-        if not committed:
-            self.base.commit(self.read(upto=batch_id), batch_id, committed=False)

@@ -2,8 +2,8 @@
 
 The report is a streaming aggregation: its state (one row per group) lives in
 the checkpoint, so a restart resumes from the last committed batch and no row
-is counted twice. Every batch commits the complete current report as a new
-version of a versioned table, which readers see whole or not at all.
+is counted twice. Every batch writes the complete current report to a folder of
+its own, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sievekit.operators.classify import quarantine, valid
 from sievekit.schemas import REASON_COLUMN, SALES_SCHEMA
-from sievekit.sources.versions import VersionedTable
-from sievekit.streaming.sources import landed_stream
+from sievekit.streaming.sources import landed_stream, read_newest_batch, write_batch
 
 
 def reason_counts(sales: DataFrame) -> DataFrame:
@@ -42,23 +41,16 @@ def start_running_report(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
-) -> tuple[StreamingQuery, VersionedTable]:
-    """Start the report over files landing in ``landing``; returns the query
-    and the versioned table its batches commit to."""
-    stream = landed_stream(spark, landing, SALES_SCHEMA, max_files_per_trigger)
-    aggregated = report(stream)
-    table = VersionedTable(spark, result_root, aggregated.schema)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(batch, batch_id)
-
+) -> StreamingQuery:
+    """Start the report over files landing in ``landing``; its batches go to ``result_root``."""
     writer = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(commit)
+        report(landed_stream(spark, landing, SALES_SCHEMA, max_files_per_trigger))
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, result_root, batch_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(), table
+    return writer.start()
 
 
 def run_report_to_end(
@@ -70,10 +62,9 @@ def run_report_to_end(
     max_files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Process every file landed so far, then return the current report."""
-    query, table = start_running_report(
-        spark, landing, report, result_root, checkpoint, max_files_per_trigger
-    )
+    query = start_running_report(spark, landing, report, result_root, checkpoint, max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return table.read()
+    schema = report(spark.createDataFrame([], SALES_SCHEMA)).schema
+    return read_newest_batch(spark, result_root, schema)

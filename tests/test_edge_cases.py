@@ -15,7 +15,10 @@ from sievekit.operators.enrich import enrich
 from sievekit.operators.latest import latest_per_key
 from sievekit.operators.metrics import reason_map, run_metrics
 from sievekit.operators.reports import average_cents, revenue_by
-from tests.rows import DAY, customer, customers_df, sale, sales_df
+from sievekit.plans.merges import merge_batch, merge_sales, merged_rows, merged_trusted_sales
+from sievekit.schemas import CUSTOMER_SCHEMA
+from sievekit.settings import new_work_dir
+from tests.rows import AT, DAY, customer, customers_df, sale, sales_df
 
 
 def test_first_rule_wins(spark):
@@ -169,42 +172,24 @@ def test_cancelled_sales_count_in_revenue(spark):
     assert (r.sales_count, str(r.revenue)) == (2, "15.00")
 
 
-def test_merge_on_read_equals_one_merge_and_survives_replays(spark, scratch):
-    from sievekit.plans.merges import MergeOnReadTable
-    from sievekit.schemas import CUSTOMER_SCHEMA
-    from sievekit.settings import new_work_dir
-
+def test_merged_batches_equal_one_merge_and_survive_replays(spark):
     rows = [customer(k % 5, f"N{k}", updated_at=dt.date(2026, 1, 1 + k % 9)) for k in range(40)]
     rows += [customer(None, "Z", updated_at=None), customer(3, "U", updated_at=None)]
-    table = MergeOnReadTable(spark, new_work_dir(spark, "mor_test"), CUSTOMER_SCHEMA,
-                             ["customer_id"], "updated_at", compact_every=3)
-    batches = [rows[i::7] for i in range(7)]
-    for i, b in enumerate(batches):
-        table.merge(customers_df(spark, b), i)
-        if i == 4:
-            table.merge(customers_df(spark, b), i)  # a replayed batch
+    root = new_work_dir(spark, "merge_test")
+    for batch_id in (3, 0, 4, 1, 4, 2, 6, 5):  # out of order, one of them twice
+        merge_batch(customers_df(spark, rows[batch_id::7]), root, batch_id, ["customer_id"], "updated_at")
+    got = merged_rows(spark, root, CUSTOMER_SCHEMA, ["customer_id"], "updated_at").collect()
     want = latest_per_key(customers_df(spark, rows)).collect()
-    got = table.read().collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
-    assert table.base.latest_version() == 5
-
-
-def test_merge_on_read_ignores_an_uncommitted_compaction(spark):
-    from sievekit.plans.merges import MergeOnReadTable
-    from sievekit.schemas import CUSTOMER_SCHEMA
-    from sievekit.settings import new_work_dir
-
-    table = MergeOnReadTable(spark, new_work_dir(spark, "mor_crash"), CUSTOMER_SCHEMA,
-                             ["customer_id"], "updated_at", compact_every=100)
-    table.merge(customers_df(spark, [customer(1, "A", updated_at=dt.date(2026, 1, 1))]), 0)
-    table.merge(customers_df(spark, [customer(1, "B", updated_at=dt.date(2026, 2, 1))]), 1)
-    # A compaction that died after writing its folder but before its commit record.
-    customers_df(spark, [customer(1, "STALE", updated_at=dt.date(2030, 1, 1))]).write.parquet(
-        table.base.path(1))
-    assert [r.name for r in table.read().collect()] == ["B"]
-    table.compact(1)
-    assert [r.name for r in table.read().collect()] == ["B"]
-    assert table.base.latest_version() == 1
+
+
+def test_an_invalid_resend_hides_the_earlier_sale(spark):
+    root = new_work_dir(spark, "merge_sales_test")
+    people = customers_df(spark, [customer(7, "Ana")])
+    later = AT + dt.timedelta(days=1)
+    merge_sales(sales_df(spark, [sale(1, 7, "5.00"), sale(2, 7, "6.00"), sale(None, 7)]), people, root, 0)
+    merge_sales(sales_df(spark, [sale(1, 7, "-5.00", at=later)]), people, root, 1)
+    assert [(r.sale_id, r.customer_name) for r in merged_trusted_sales(spark, root).collect()] == [(2, "Ana")]
 
 
 def test_average_is_rounded_once(spark):
