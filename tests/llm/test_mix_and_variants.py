@@ -122,6 +122,21 @@ def test_counts_are_the_same_in_several_portions(spark, monkeypatch):
     assert {(r.word, r.n) for r in spelling.variants(frame(spark, rows)).collect()} == {("commona", 20), ("commonb", 20), ("commonc", 20), ("variant", 60)}
 
 
+def test_no_table_of_the_vocabulary_is_sent_through_the_driver(spark, monkeypatch, capsys):
+    store = spelling.stored
+
+    def shown(df, purpose):
+        df.explain()
+        return store(df, purpose)
+
+    monkeypatch.setattr(spelling, "stored", shown)
+    rows = [(i, "s", "commona commona commonb variant") for i in range(20)]
+    spelling.variants(frame(spark, rows)).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans
+    assert "Broadcast" not in plans
+
+
 def plain_codes(data: np.ndarray, parts: int, entries: int, rounds: int):
     numbers = np.floor(data.astype(np.float64) * 4096).astype(np.int64).reshape(len(data), parts, -1)
     books = numbers[:entries].copy()
