@@ -8,7 +8,8 @@ share of all rows. Adaptive execution splits such a key over many tasks by its
 real size, but only where both sides of the join come straight from a shuffle.
 A dimension that was aggregated by the key alone already lies as the join needs
 it and would not be shuffled again. The join therefore runs on the key and its
-hash: the result is the same, and both sides are shuffled for it.
+hash: the result is the same, and both sides are shuffled for it. The size from
+which a key is split is lowered, see ``settings.split_hot_keys``.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sievekit.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_PREFIX
+from sievekit.settings import split_hot_keys
 
 _HASH = "__sievekit_hash"
 
@@ -37,6 +39,7 @@ def enrich(
     ``extra`` maps output names to dimension Columns to carry as well (for
     example a match marker).
     """
+    split_hot_keys(fact.sparkSession)
     attrs = [F.col(c).alias(prefix + c) for c in columns]
     attrs += [expr.alias(name) for name, expr in (extra or {}).items()]
     attr_names = [prefix + c for c in columns] + list((extra or {}).keys())

@@ -6,6 +6,7 @@ import pytest
 
 from sievekit.jobs.inputs import SalesInputs
 from sievekit.operators.enrich import enrich
+from sievekit.settings import HOT_KEY_BYTES, HOT_KEY_SETTING
 from tests.test_plans import plan
 
 LOW_LIMITS = {
@@ -33,3 +34,12 @@ def test_hot_customer_is_split_by_size(spark, data_root, low_limits):
     trusted = enrich(inputs.valid.repartition(8), inputs.current_customers)
     assert len(trusted.collect()) == inputs.valid.count()
     assert "skew=true" in plan(trusted, mode="simple")
+
+
+def test_hot_keys_are_split_early_unless_the_session_says_otherwise(spark, sf_small, low_limits):
+    inputs = SalesInputs(spark, sf_small)
+    assert inputs.trusted is not None
+    assert spark.conf.get(HOT_KEY_SETTING) == LOW_LIMITS[HOT_KEY_SETTING]
+    spark.conf.unset(HOT_KEY_SETTING)
+    enrich(inputs.valid, inputs.current_customers)
+    assert spark.conf.get(HOT_KEY_SETTING) == HOT_KEY_BYTES
