@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 # not confused with an unquoted empty field (NULL). It cannot occur in text.
 _EMPTY_MARK = "\u0000"
 
+# A file whose quoted text may hold line breaks is read by one task, so files are kept small.
+ROWS_PER_FILE = 500_000
+
 # Options shared by the writer and the reader of the dialect described above.
 CSV_OPTIONS = {
     "header": "true",
@@ -37,8 +40,9 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` in the dialect, one headed file per task."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    """Write ``df`` in the dialect, as headed files of at most ``ROWS_PER_FILE`` rows."""
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""')
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, multiline: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from sievekit.operators.classify import split
 from sievekit.operators.latest import latest_per_key
 from sievekit.schemas import CUSTOMER_SCHEMA, RUN_HISTORY_SCHEMA, SALES_SCHEMA
 from sievekit.settings import new_work_dir
-from sievekit.sources import runlog
+from sievekit.sources import csv, runlog
 from sievekit.sources.csv import read_csv, write_csv
 from tests.rows import customers_df, sale, sales_df
 
@@ -31,6 +31,16 @@ def test_csv_round_trip_keeps_text_nulls_and_times(spark):
     assert [r.payment_method for r in back.where("sale_id = 1").collect()] == [""]
 
 
+def test_csv_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 3)
+    df = sales_df(spark, [sale(i, 2) for i in range(10)]).coalesce(1)
+    path = new_work_dir(spark, "csv_test") + "/files"
+    write_csv(df, path)
+    back = read_csv(spark, path, SALES_SCHEMA, multiline=True)
+    assert len(back.inputFiles()) == 4
+    assert sorted(r.sale_id for r in back.collect()) == list(range(10))
+
+
 def test_csv_with_reordered_header_fails(spark):
     df = sales_df(spark, [sale(1, 2)])
     path = new_work_dir(spark, "csv_test") + "/files"
