@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +14,9 @@ from sievekit.sources import layers
 
 _MONTH = "landing_month"
 
+# Months have few files each, so several are rewritten at once to keep the cluster busy.
+MONTHS_AT_ONCE = 8
+
 
 class CompactionFailed(RuntimeError):
     """The rewritten layer does not hold the rows of the stored one."""
@@ -32,11 +38,17 @@ def compact(
     layer = spark.read.schema(schema).parquet(stored).select(*names, month)
     before = layers.stage(_figures(layer, names), new_work_dir(spark, "compaction"))
 
-    # One row per month, so the table is small however large the layer.
-    files = before.select(F.col(_MONTH).alias("of"), F.ceil(F.col("rows") / rows_per_file).alias("files"))
-    placed = layer.join(F.broadcast(files), F.col(_MONTH).eqNullSafe(F.col("of")), "left").withColumn(
-        "place", F.pmod(F.xxhash64(*names), F.col("files")))
-    placed.repartition(_MONTH, "place").select(*names, _MONTH).write.partitionBy(_MONTH).parquet(target)
+    # Only the files of a month are read for it and joined into fewer, so no row is shuffled.
+    def rewrite(of: Row) -> None:
+        rows = layer.where(F.col("_metadata.file_path").isin(of.paths) & F.col(_MONTH).eqNullSafe(F.lit(of[_MONTH])))
+        folder = f"{target}/{_MONTH}={'__HIVE_DEFAULT_PARTITION__' if of[_MONTH] is None else of[_MONTH]}"
+        rows.select(*names).coalesce(math.ceil(of.rows / rows_per_file)).write.parquet(folder)
+
+    months = before.select(_MONTH, "rows", "paths").collect()
+    if not months:
+        layer.write.partitionBy(_MONTH).parquet(target)
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        list(pool.map(rewrite, months))
 
     after = _figures(spark.read.schema(schema).parquet(target).select(*names, month), names)
     both = before.alias("b").join(after.alias("a"), F.col(f"b.{_MONTH}").eqNullSafe(F.col(f"a.{_MONTH}")), "full")
@@ -52,7 +64,7 @@ def compact(
 
 
 def _figures(layer: DataFrame, names: list[str]) -> DataFrame:
-    """Rows, revenue and files per month, and a sum over the rows' hashes that tells their content."""
+    """Rows, revenue and files per month, their paths, and a sum over the rows' hashes that tells their content."""
     return layer.select("*", F.col("_metadata.file_path").alias("file")).groupBy(_MONTH, "file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("total_amount").alias("revenue"),
@@ -61,5 +73,6 @@ def _figures(layer: DataFrame, names: list[str]) -> DataFrame:
         F.sum("rows").alias("rows"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
         F.count(F.lit(1)).alias("files"),
+        F.collect_list("file").alias("paths"),
         F.sum("content").alias("content"),
     )

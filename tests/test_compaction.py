@@ -24,6 +24,16 @@ def test_rows_stay_and_files_become_few(spark):
     assert {(r.rows, r.revenue, r.files_after) for r in again.collect()} == {(r.rows, r.revenue, r.files_after) for r in found.collect()}
 
 
+def test_small_files_are_joined_whole(spark):
+    root = new_work_dir(spark, "compaction_whole")
+    rows = [sale(n, 7, at=dt.datetime(2026, 1, 1 + n % 20)) for n in range(400)]
+    sales_df(spark, rows).withColumn("day", F.to_date("ingested_at")).repartition("day").write.partitionBy("day").parquet(f"{root}/small")
+    (found,) = compact(spark, f"{root}/small", f"{root}/large", SALES_SCHEMA, rows_per_file=100).collect()
+    assert found.files_before == 20 and 1 < found.files_after <= 4
+    stored = spark.read.schema(SALES_SCHEMA).parquet(f"{root}/large").select("ingested_at", F.col("_metadata.file_path").alias("file"))
+    assert stored.distinct().count() == 20
+
+
 def test_an_empty_layer(spark):
     root = new_work_dir(spark, "compaction_none")
     sales_df(spark, []).write.parquet(f"{root}/small")
