@@ -25,7 +25,7 @@ from sievekit.operators import landed
 from sievekit.operators.enrich import enrich
 from sievekit.plans.recovery import LINE_LAYERS_SCHEMA
 from sievekit.schemas import RUN_RECORD_SCHEMA
-from sievekit.sources import runlog
+from sievekit.sources import layers, runlog
 from sievekit.sources.lines import numbered, text_lines, unescaped
 from sievekit.streaming.arrival import UPLOAD_SCHEMA, upload_metrics
 from sievekit.streaming.sources import batch_path, files_of_batch, read_batches, write_batch
@@ -113,11 +113,18 @@ def start_csv_arrival(spark: SparkSession, spec: CsvArrivalSpec, available_now:
 
 def current_lines(spark: SparkSession, spec: CsvArrivalSpec) -> DataFrame:
     """The lines of the latest upload of each file name, with their layer; a file
-    whose latest header was rejected is one row of the layer ``rejected file``."""
+    whose latest header was rejected is one row of the layer ``rejected file``.
+
+    Few uploads are corrected. Those replaced are stored in a folder of their own first, so
+    that Spark knows their size and need not shuffle all lines to leave theirs out.
+    """
     uploads = read_batches(spark, spec.path("uploads"), UPLOAD_SCHEMA)
     newest = F.max(F.struct("arrived_at", "header_ok")).alias("newest")
     latest = uploads.groupBy("file_name").agg(newest).select("file_name", "newest.*")
-    rows = enrich(read_batches(spark, spec.path("layers"), STORED_SCHEMA), latest, "file_name", ("arrived_at",), "_latest_")
-    rows = rows.where(F.col("_latest_arrived_at") == F.col("arrived_at")).select(*STORED_SCHEMA.names)
+    replaced = enrich(uploads, latest, "file_name", ("arrived_at",), "_latest_")
+    replaced = replaced.where(F.col("arrived_at") < F.col("_latest_arrived_at")).select(*landed.UPLOAD_KEYS).distinct()
+    replaced = layers.stage(replaced, f"{spec.path('replaced')}/{uuid.uuid4()}")
+    rows = read_batches(spark, spec.path("layers"), STORED_SCHEMA).select(*STORED_SCHEMA.names)
+    rows = rows.join(replaced, list(landed.UPLOAD_KEYS), "left_anti").select(*STORED_SCHEMA.names)
     rejected = latest.where(~F.col("header_ok")).select("file_name", "arrived_at", F.lit("rejected file").alias("layer"))
     return rows.unionByName(rejected, allowMissingColumns=True)

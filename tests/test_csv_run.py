@@ -6,6 +6,7 @@ from sievekit.settings import new_work_dir
 from sievekit.sources.csv import read_csv, write_csv
 from sievekit.sources.lines import numbered, text_lines
 from tests.rows import customer, customers_df
+from tests.test_plans import plan
 
 
 def test_folder_with_a_bad_header_and_a_bad_number(spark, tmp_path):
@@ -39,6 +40,12 @@ def test_lines_of_split_files_are_numbered_through(spark, tmp_path):
     assert sorted((r.line, r.line_no) for r in rows) == sorted((f"{n}{i}", i) for n in "ab" for i in range(1, 2001))
 
 
+def test_numbered_lines_are_joined_once_for_all_readers(spark, tmp_path):
+    (tmp_path / "a").write_text("x\ny\n")
+    rows = numbered(text_lines(spark.read, str(tmp_path)), new_work_dir(spark, "lines"))
+    assert "Join" not in plan(rows) and [r.line_no for r in rows.orderBy("line_no").collect()] == [1, 2]
+
+
 def test_text_with_line_breaks_is_one_row(spark, tmp_path):
     df = spark.createDataFrame([(1, "two\nlines"), (2, "")], "n int, note string")
     write_csv(df, str(tmp_path / "out"))

@@ -5,6 +5,7 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from sievekit.operators import landed
 from sievekit.plans import recovery
@@ -13,8 +14,9 @@ from sievekit.settings import new_work_dir
 from sievekit.sources import runlog
 from sievekit.streaming import csv_arrival
 from sievekit.streaming.incremental import await_clean
-from sievekit.streaming.sources import read_batches
+from sievekit.streaming.sources import read_batches, write_batch
 from tests.rows import customer, customers_df
+from tests.test_plans import plan
 
 HEADER = ",".join(SALES_FILE_COLUMNS)
 
@@ -78,6 +80,24 @@ def test_a_correction_of_zero_bytes_removes_the_earlier_rows(spark, tmp_path):
     assert len(log) == len(files) and {r.status for r in log} == {"SUCCESS"}
 
 
+def test_leaving_out_a_few_replaced_uploads_does_not_shuffle_all_lines(spark, tmp_path):
+    spec = csv_arrival.CsvArrivalSpec("", str(tmp_path / "out"), "", customers=lambda: None)
+    first = spark.range(5000).selectExpr("sha2(string(id), 256) file_name", "timestamp_ntz'2026-01-01' arrived_at", "true header_ok")
+    again = first.limit(1).withColumn("arrived_at", F.expr("timestamp_ntz'2026-01-02'"))
+    uploads = first.unionByName(again)
+    write_batch(uploads, spec.path("uploads"), 0)
+    lines = uploads.withColumn("layer", F.lit("trusted")).drop("header_ok")
+    write_batch(lines, spec.path("layers"), 0, partition_by=["layer"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        rows = csv_arrival.current_lines(spark, spec)
+        assert "SortMergeJoin" not in plan(rows)
+        assert rows.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_column_order_does_not_change_the_sales_of_a_file(spark):
     at = dt.datetime(2026, 1, 1, 8)
     texts = [line(1), line("x"), '2,7,"Lamp, ""big""",home,1,,-5.00,card,,2026-01-02', "3,7"]
